@@ -49,52 +49,109 @@ MAX_PREDICTED_GOALS = 20
 MAX_EDITED_GOALS = 30
 
 
-def _schema(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(name, kind, True) for name, kind in fields])
 
 
 RAW_ACCOUNTS = _schema(
-    "id BIGINT, username STRING, password_hash STRING, is_admin STRING, "
-    "imported_points INT, created_at STRING"
+    ("id", T.LongType()),
+    ("username", T.StringType()),
+    ("password_hash", T.StringType()),
+    ("is_admin", T.StringType()),
+    ("imported_points", T.IntegerType()),
+    ("created_at", T.StringType()),
 )
 RAW_FIXTURES = _schema(
-    "id BIGINT, api_fixture_id STRING, home_team STRING, away_team STRING, "
-    "home_logo STRING, away_logo STRING, kickoff_utc STRING, competition STRING, "
-    "status STRING, home_goals INT, away_goals INT, scores_updated STRING"
+    ("id", T.LongType()),
+    ("api_fixture_id", T.StringType()),
+    ("home_team", T.StringType()),
+    ("away_team", T.StringType()),
+    ("home_logo", T.StringType()),
+    ("away_logo", T.StringType()),
+    ("kickoff_utc", T.StringType()),
+    ("competition", T.StringType()),
+    ("status", T.StringType()),
+    ("home_goals", T.IntegerType()),
+    ("away_goals", T.IntegerType()),
+    ("scores_updated", T.StringType()),
 )
 PREDICTIONS = _schema(
-    "id BIGINT, user_id BIGINT, match_id BIGINT, predicted_home INT, "
-    "predicted_away INT, points_earned INT, submitted_at TIMESTAMP"
+    ("id", T.LongType()),
+    ("user_id", T.LongType()),
+    ("match_id", T.LongType()),
+    ("predicted_home", T.IntegerType()),
+    ("predicted_away", T.IntegerType()),
+    ("points_earned", T.IntegerType()),
+    ("submitted_at", T.TimestampType()),
 )
 SUBMISSIONS = _schema(
-    "seq BIGINT, user_id BIGINT, match_id BIGINT, predicted_home INT, "
-    "predicted_away INT, submitted_at TIMESTAMP"
+    ("seq", T.LongType()),
+    ("user_id", T.LongType()),
+    ("match_id", T.LongType()),
+    ("predicted_home", T.IntegerType()),
+    ("predicted_away", T.IntegerType()),
+    ("submitted_at", T.TimestampType()),
 )
 FEED_RESPONSES = _schema(
-    "response_id BIGINT, endpoint STRING, league_id STRING, season_id STRING, "
-    "query_date STRING, received_at TIMESTAMP, body STRING"
+    ("response_id", T.LongType()),
+    ("endpoint", T.StringType()),
+    ("league_id", T.StringType()),
+    ("season_id", T.StringType()),
+    ("query_date", T.StringType()),
+    ("received_at", T.TimestampType()),
+    ("body", T.StringType()),
 )
 SCORE_IMPORTS = _schema(
-    "import_id BIGINT, line_no BIGINT, username STRING, total_points STRING"
+    ("import_id", T.LongType()),
+    ("line_no", T.LongType()),
+    ("username", T.StringType()),
+    ("total_points", T.StringType()),
 )
 MATCH_EDITS = _schema(
-    "edit_id BIGINT, edited_at TIMESTAMP, action STRING, match_id BIGINT, "
-    "api_fixture_id STRING, home_team STRING, away_team STRING, competition STRING, "
-    "status STRING, home_goals INT, away_goals INT, kickoff_utc TIMESTAMP"
+    ("edit_id", T.LongType()),
+    ("edited_at", T.TimestampType()),
+    ("action", T.StringType()),
+    ("match_id", T.LongType()),
+    ("api_fixture_id", T.StringType()),
+    ("home_team", T.StringType()),
+    ("away_team", T.StringType()),
+    ("competition", T.StringType()),
+    ("status", T.StringType()),
+    ("home_goals", T.IntegerType()),
+    ("away_goals", T.IntegerType()),
+    ("kickoff_utc", T.TimestampType()),
 )
 ACCOUNT_REQUESTS = _schema(
-    "request_id BIGINT, requested_at TIMESTAMP, action STRING, user_id BIGINT, "
-    "username STRING, password_hash STRING, is_admin BOOLEAN"
+    ("request_id", T.LongType()),
+    ("requested_at", T.TimestampType()),
+    ("action", T.StringType()),
+    ("user_id", T.LongType()),
+    ("username", T.StringType()),
+    ("password_hash", T.StringType()),
+    ("is_admin", T.BooleanType()),
 )
 
 TYPED_ACCOUNTS = _schema(
-    "id BIGINT, username STRING, password_hash STRING, is_admin BOOLEAN, "
-    "imported_points INT, created_at TIMESTAMP"
+    ("id", T.LongType()),
+    ("username", T.StringType()),
+    ("password_hash", T.StringType()),
+    ("is_admin", T.BooleanType()),
+    ("imported_points", T.IntegerType()),
+    ("created_at", T.TimestampType()),
 )
 TYPED_FIXTURES = _schema(
-    "id BIGINT, api_fixture_id STRING, home_team STRING, away_team STRING, "
-    "home_logo STRING, away_logo STRING, kickoff_utc TIMESTAMP, competition STRING, "
-    "status STRING, home_goals INT, away_goals INT, scores_updated BOOLEAN"
+    ("id", T.LongType()),
+    ("api_fixture_id", T.StringType()),
+    ("home_team", T.StringType()),
+    ("away_team", T.StringType()),
+    ("home_logo", T.StringType()),
+    ("away_logo", T.StringType()),
+    ("kickoff_utc", T.TimestampType()),
+    ("competition", T.StringType()),
+    ("status", T.StringType()),
+    ("home_goals", T.IntegerType()),
+    ("away_goals", T.IntegerType()),
+    ("scores_updated", T.BooleanType()),
 )
 
 # Stored layouts by table name, used to conform any input by column name.
