@@ -170,3 +170,37 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
         .unionByName(counted("rescore_all", rescorable))
         .unionByName(counted("import_scores", imported))
     )
+
+
+def _account_requests(s: Store) -> account_changes.AccountRequestResult:
+    return account_changes.apply_account_requests(s.users, s.account_requests, s.predictions)
+
+
+def apply_account_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply sign-ups and deletions in order; writes refused requests, predictions and accounts.
+
+    Predictions of deleted accounts are removed in the same run, and written
+    before the accounts.
+    """
+    s = Store(spark, folder)
+    result = _account_requests(s)
+    write_snapshot(result.refused, "account_request_rejects")
+    kept = s.predictions.join(
+        result.deleted_ids.withColumnRenamed("user_id", "_gone"),
+        on=F.col("user_id") == F.col("_gone"),
+        how="left_anti",
+    )
+    write_snapshot(kept, "predictions")
+    return write_snapshot(result.accounts, "accounts")
+
+
+def account_request_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Sign-ups and deletions that are refused, with the reason."""
+    return _account_requests(Store(spark, folder)).refused
+
+
+def deleted_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored predictions removed because their account was deleted."""
+    s = Store(spark, folder)
+    gone = _account_requests(s).deleted_ids.withColumnRenamed("user_id", "_gone")
+    return s.predictions.join(gone, on=F.col("user_id") == F.col("_gone"), how="left_semi")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 import sequential as seq
 from compare import normalise
@@ -10,7 +12,13 @@ from pyspark.sql import functions as F
 
 from matchday.operators import account_changes, feed, fixture_changes, prediction_changes
 from matchday.plans.store import Store
-from matchday.schema import FIXTURE_COLUMNS, PREDICTION_COLUMNS
+from matchday.schema import (
+    ACCOUNT_REQUESTS,
+    FIXTURE_COLUMNS,
+    PREDICTION_COLUMNS,
+    PREDICTIONS,
+    TYPED_ACCOUNTS,
+)
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -102,3 +110,60 @@ def test_import_scores(store):
     cols = ["id", "username", "imported_points"]
     assert normalise(result.accounts.select(*cols).collect()) == as_rows(expected, cols)
     assert result.matched_lines.count() == matched
+
+
+def test_apply_account_requests(store):
+    result = account_changes.apply_account_requests(store.users, store.account_requests, store.predictions)
+    accounts, refused, gone = seq.apply_account_requests(
+        dicts(store.users), dicts(store.account_requests), dicts(store.predictions)
+    )
+    cols = list(store.users.columns)
+    assert normalise(result.accounts.select(*cols).collect()) == as_rows(accounts, cols)
+    assert {r.request_id: r.reason for r in result.refused.collect()} == refused
+    deleted = {r.user_id for r in result.deleted_ids.collect()}
+    assert {p.id for p in store.predictions.collect() if p.user_id in deleted} == gone
+
+
+def test_account_requests_reuse_freed_ids_and_names(spark):
+    # Invented accounts and requests; deleting the newest account lets its id and name be reused.
+    t0 = dt.datetime(2026, 5, 1)
+    users = spark.createDataFrame(
+        [
+            (1, "admin", None, True, 0, t0),
+            (2, "ana", None, False, 3, t0),
+            (3, "ben", None, False, None, t0),
+            (5, "cy", None, False, 0, t0),
+        ],
+        TYPED_ACCOUNTS,
+    )
+    requests = spark.createDataFrame(
+        [
+            (1, t0 + dt.timedelta(hours=1), "delete", 5, None, None, None),
+            (2, t0 + dt.timedelta(hours=2), "signup", None, " dee\t", "h", False),
+            (3, t0 + dt.timedelta(hours=3), "delete", 5, None, None, None),
+            (4, t0 + dt.timedelta(hours=4), "signup", None, "dee", "h", True),
+            (5, t0 + dt.timedelta(hours=5), "signup", None, "cy", "h", False),
+            (6, t0 + dt.timedelta(hours=6), "delete", 1, None, None, None),
+            (7, t0 + dt.timedelta(hours=7), "signup", None, "\t ", "h", False),
+            (8, t0 + dt.timedelta(hours=8), "delete", 6, None, None, None),
+            (9, t0 + dt.timedelta(hours=9), "delete", 6, None, None, None),
+            (10, t0 + dt.timedelta(hours=10), "signup", None, "eve", "h", False),
+            (11, t0 + dt.timedelta(hours=11), "signup", None, "ana", "h", False),
+            (12, t0 + dt.timedelta(hours=12), "delete", 2, None, None, None),
+            (13, t0 + dt.timedelta(hours=13), "signup", None, "ana", "h", False),
+        ],
+        ACCOUNT_REQUESTS,
+    )
+    predictions = spark.createDataFrame(
+        [(1, 5, 1, 1, 0, None, t0), (2, 2, 1, 0, 0, 1, t0), (3, 3, 1, 2, 2, 0, t0)], PREDICTIONS
+    )
+    result = account_changes.apply_account_requests(users, requests, predictions)
+    accounts, refused, gone = seq.apply_account_requests(
+        dicts(users), dicts(requests), dicts(predictions)
+    )
+    cols = list(users.columns)
+    assert normalise(result.accounts.collect()) == as_rows(accounts, cols)
+    assert {r.request_id: r.reason for r in result.refused.collect()} == refused
+    deleted = {r.user_id for r in result.deleted_ids.collect()}
+    assert {p.id for p in predictions.collect() if p.user_id in deleted} == gone
+    assert {a["id"] for a in accounts} == {1, 3, 4, 5, 6, 7}
