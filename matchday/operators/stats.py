@@ -384,3 +384,40 @@ def user_roster(accounts: DataFrame) -> DataFrame:
         F.when(is_true_text("is_admin"), F.lit("Admin")).otherwise(F.lit("User")).alias("role"),
         (~F.col("username").eqNullSafe(F.lit("admin"))).alias("deletable"),
     )
+
+
+def player_dashboard(
+    accounts: DataFrame, predictions: DataFrame, fixtures: DataFrame, as_of=None
+) -> DataFrame:
+    """One dashboard row per player: figures, both board positions and today's match counts.
+
+    The two match counts are single aggregated numbers, the same on every row.
+    """
+    from matchday.operators import schedule, standings
+
+    kpis = player_kpis(accounts, predictions, fixtures, as_of)
+    overall = standings.overall_leaderboard(accounts, predictions).select(
+        "user_id", "username", "position", "medal"
+    )
+    daily = standings.daily_leaderboard(accounts, predictions, fixtures, as_of).select(
+        "user_id", F.col("position").alias("daily_position")
+    )
+    today_matches = schedule.matches_today(fixtures, as_of).count()
+    upcoming = schedule.upcoming_matches(fixtures, as_of).count()
+    return (
+        overall.join(kpis, on="user_id", how="inner")
+        .join(daily, on="user_id", how="inner")
+        .select(
+            "user_id",
+            "username",
+            "total",
+            "today",
+            "exact_rate",
+            "rate_label",
+            "position",
+            "medal",
+            "daily_position",
+            F.lit(today_matches).cast("bigint").alias("today_matches"),
+            F.lit(upcoming).cast("bigint").alias("upcoming"),
+        )
+    )

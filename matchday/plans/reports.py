@@ -212,3 +212,9 @@ def feed_goal_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Live-feed matches whose goals changed after their first finished record."""
     live = feed.live_responses(Store(spark, folder).feed_responses)
     return feed.feed_goal_corrections(feed.parse_feed(live))
+
+
+def player_dashboard(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """One dashboard row per player: figures, both positions and today's match counts."""
+    s = Store(spark, folder)
+    return stats.player_dashboard(s.accounts, s.predictions, s.fixtures, as_of)
