@@ -204,3 +204,9 @@ def deleted_predictions(spark: SparkSession, folder: str) -> DataFrame:
     s = Store(spark, folder)
     gone = _account_requests(s).deleted_ids.withColumnRenamed("user_id", "_gone")
     return s.predictions.join(gone, on=F.col("user_id") == F.col("_gone"), how="left_semi")
+
+
+def add_match_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Hand-entered matches refused by add_matches, with the reason."""
+    s = Store(spark, folder)
+    return fixture_changes.add_matches(s.fixtures, s.match_edits).refused
