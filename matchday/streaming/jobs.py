@@ -29,8 +29,8 @@ from matchday.streaming.state import BatchSnapshots, file_stream
 
 
 def _fresh(batch: DataFrame, key: str, high_water: int | None) -> DataFrame:
-    rows = batch if high_water is None else batch.filter(F.col(key) > F.lit(high_water))
-    return rows.dropDuplicates([key])
+    """Rows above the last committed key; copies within the batch are dropped downstream."""
+    return batch if high_water is None else batch.filter(F.col(key) > F.lit(high_water))
 
 
 def _high_water(rows: DataFrame, key: str, previous: int | None) -> int | None:
