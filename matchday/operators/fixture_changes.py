@@ -358,3 +358,21 @@ def add_matches(fixtures: DataFrame, edits: DataFrame) -> AddResult:
     )
     refused = judged.filter(F.col("reason").isNotNull()).select("edit_id", "api_fixture_id", "reason")
     return AddResult(fixtures.unionByName(added), refused)
+
+
+def patch_matches(fixtures: DataFrame, patches: DataFrame, order: str = "seq") -> DataFrame:
+    """Overwrite the columns named in ``patches`` by match id; the last patch per id wins.
+
+    ``patches`` holds ``id``, ``order`` and any fixture columns to set (nulls
+    included).  Unknown ids change nothing; other columns stay.
+    """
+    named = [c for c in patches.columns if c in FIXTURE_COLUMNS and c != "id"]
+    last = patches.groupBy("id").agg(F.max(F.struct(order, *named)).alias("_p"))
+    joined = fixtures.join(last, on="id", how="left")
+    hit = F.col("_p").isNotNull()
+    return joined.select(
+        *[
+            F.when(hit, F.col(f"_p.{c}")).otherwise(F.col(c)).alias(c) if c in named else F.col(c)
+            for c in FIXTURE_COLUMNS
+        ]
+    )
