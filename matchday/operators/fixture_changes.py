@@ -220,7 +220,7 @@ def _edit_reason(fixture_ids: DataFrame) -> tuple[DataFrame, Column]:
     )
 
 
-def judge_edits(fixtures: DataFrame, edits: DataFrame) -> DataFrame:
+def classify_edits(fixtures: DataFrame, edits: DataFrame) -> DataFrame:
     """Admin ``edit`` rows with ``reason``: the first rule broken, or null when valid."""
     ids = fixtures.select(F.col("id").alias("match_id"), F.lit(True).alias("_known"))
     _, reason = _edit_reason(ids)
@@ -234,7 +234,7 @@ def judge_edits(fixtures: DataFrame, edits: DataFrame) -> DataFrame:
 
 def edit_rejects(fixtures: DataFrame, edits: DataFrame) -> DataFrame:
     """Admin corrections refused by :func:`edit_matches`, with the first rule each breaks."""
-    return judge_edits(fixtures, edits).filter(F.col("reason").isNotNull()).select(
+    return classify_edits(fixtures, edits).filter(F.col("reason").isNotNull()).select(
         "edit_id", "match_id", "status", "reason"
     )
 
@@ -253,7 +253,7 @@ def edit_matches(fixtures: DataFrame, predictions: DataFrame, edits: DataFrame)
     one rescores the match's predictions on its goals; a later unfinished
     edit resets neither.
     """
-    valid = judge_edits(fixtures, edits).filter(F.col("reason").isNull())
+    valid = classify_edits(fixtures, edits).filter(F.col("reason").isNull())
     fields = ["home_team", "away_team", "competition", "status", "home_goals", "away_goals", "kickoff_utc"]
     last = valid.groupBy("match_id").agg(
         F.max(F.struct("edit_id", *fields)).alias("_e"),
@@ -331,7 +331,7 @@ def add_matches(fixtures: DataFrame, edits: DataFrame) -> AddResult:
         .groupBy("api_fixture_id")
         .agg(F.min("edit_id").alias("_first"))
     )
-    judged = adds.join(stored, on="api_fixture_id", how="left").join(
+    checked = adds.join(stored, on="api_fixture_id", how="left").join(
         firsts, on="api_fixture_id", how="left"
     ).withColumn(
         "reason",
@@ -341,7 +341,7 @@ def add_matches(fixtures: DataFrame, edits: DataFrame) -> AddResult:
         .when(F.col("_stored").isNotNull(), F.lit("feed_id_taken"))
         .when(F.col("edit_id") != F.col("_first"), F.lit("feed_id_taken")),
     )
-    accepted = judged.filter(F.col("reason").isNull())
+    accepted = checked.filter(F.col("reason").isNull())
     added = with_new_ids(accepted, [F.asc("edit_id")], largest_id(fixtures)).select(
         "id",
         "api_fixture_id",
@@ -356,7 +356,7 @@ def add_matches(fixtures: DataFrame, edits: DataFrame) -> AddResult:
         F.lit(None).cast("int").alias("away_goals"),
         F.lit(False).alias("scores_updated"),
     )
-    refused = judged.filter(F.col("reason").isNotNull()).select("edit_id", "api_fixture_id", "reason")
+    refused = checked.filter(F.col("reason").isNotNull()).select("edit_id", "api_fixture_id", "reason")
     return AddResult(fixtures.unionByName(added), refused)
 
 

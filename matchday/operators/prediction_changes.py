@@ -1,7 +1,7 @@
 """Admitting prediction submissions and merging them into predictions.
 
 Submissions are delivered at least once; copies share a ``seq`` and are
-dropped first.  A submission is judged against the accounts and typed
+dropped first.  A submission is checked against the accounts and typed
 fixtures, and per user and match the admitted submission with the latest
 ``submitted_at`` (ties by larger ``seq``) wins.  The winner is found with one
 ``max(struct(...))`` aggregation, which combines map-side, so a very active
@@ -19,7 +19,7 @@ from matchday.operators.fixture_changes import largest_id, with_new_ids
 from matchday.schema import MAX_PREDICTED_GOALS, PREDICTION_COLUMNS
 
 
-def judge_submissions(submissions: DataFrame, accounts: DataFrame, fixtures: DataFrame) -> DataFrame:
+def classify_submissions(submissions: DataFrame, accounts: DataFrame, fixtures: DataFrame) -> DataFrame:
     """Distinct submissions with ``reason``, the first rule broken, or null when admitted.
 
     Rules in order: ``unknown_user``, ``unknown_match``, ``no_kickoff``,
@@ -52,7 +52,7 @@ def judge_submissions(submissions: DataFrame, accounts: DataFrame, fixtures: Dat
 
 def submission_rejects(submissions: DataFrame, accounts: DataFrame, fixtures: DataFrame) -> DataFrame:
     """Every refused submission (one row per seq) with the first rule it breaks."""
-    return judge_submissions(submissions, accounts, fixtures).filter(
+    return classify_submissions(submissions, accounts, fixtures).filter(
         F.col("reason").isNotNull()
     ).select("seq", "user_id", "match_id", "submitted_at", "reason")
 
@@ -107,10 +107,10 @@ def save_predictions(
     predictions: DataFrame, submissions: DataFrame, accounts: DataFrame, fixtures: DataFrame
 ) -> SaveResult:
     """Admit valid submissions and merge them: one row per user and match, latest wins."""
-    judged = judge_submissions(submissions, accounts, fixtures)
-    admitted = judged.filter(F.col("reason").isNull())
+    checked = classify_submissions(submissions, accounts, fixtures)
+    admitted = checked.filter(F.col("reason").isNull())
     merged = merge_winners(predictions, winning_submissions(admitted))
-    refused = judged.filter(F.col("reason").isNotNull()).select(
+    refused = checked.filter(F.col("reason").isNotNull()).select(
         "seq", "user_id", "match_id", "submitted_at", "reason"
     )
     return SaveResult(merged, refused)

@@ -77,10 +77,10 @@ def apply_points(predictions: DataFrame, points: DataFrame) -> DataFrame:
 def scoring_gaps(fixtures: DataFrame, predictions: DataFrame) -> DataFrame:
     """Finished matches with both goals whose stored points disagree with the result."""
     results = scorable_results(fixtures)
-    judged = predictions.join(results, on="match_id", how="inner").withColumn(
+    checked = predictions.join(results, on="match_id", how="inner").withColumn(
         "_due", prediction_points("predicted_home", "predicted_away", "_home", "_away")
     )
-    per_match = judged.groupBy("match_id").agg(
+    per_match = checked.groupBy("match_id").agg(
         F.count(F.lit(1)).alias("predictions"),
         F.count_if(F.col("points_earned").isNull()).alias("unscored"),
         F.count_if(

@@ -1,4 +1,4 @@
-"""Reference SQL of the reports, one ``<query>.sql`` file per query.
+"""Expected-result SQL of the reports, one ``<query>.sql`` file per query.
 
 Each file states in plain SQL (DuckDB dialect) what its query returns, over
 the stored tables registered as views under their own names.  They serve as
@@ -12,7 +12,7 @@ from importlib import resources
 
 
 def names() -> list[str]:
-    """Queries that have reference SQL."""
+    """Queries that have expected-result SQL."""
     return sorted(
         p.name[: -len(".sql")]
         for p in resources.files(__package__).iterdir()
@@ -21,5 +21,5 @@ def names() -> list[str]:
 
 
 def load(name: str) -> str:
-    """The reference SQL of query ``name``."""
+    """The expected-result SQL of query ``name``."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")

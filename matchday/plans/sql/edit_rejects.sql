@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT e.edit_id, e.match_id, e.status,
            CASE
                WHEN e.match_id IS NULL OR f.id IS NULL THEN 'unknown_match'
@@ -10,4 +10,4 @@ WITH judged AS (
     FROM match_edits e LEFT JOIN fixtures f ON f.id = e.match_id
     WHERE e.action = 'edit'
 )
-SELECT * FROM judged WHERE reason IS NOT NULL
+SELECT * FROM checked WHERE reason IS NOT NULL

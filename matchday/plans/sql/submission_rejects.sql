@@ -21,7 +21,7 @@ WITH tf AS (
     FROM fixtures
 ),
 distinct_subs AS (SELECT DISTINCT ON (seq) * FROM submissions),
-judged AS (
+checked AS (
     SELECT s.seq, s.user_id, s.match_id, timezone('UTC', s.submitted_at) AS submitted_at,
            CASE
                WHEN a.id IS NULL THEN 'unknown_user'
@@ -35,4 +35,4 @@ judged AS (
     LEFT JOIN accounts a ON a.id = s.user_id
     LEFT JOIN tf f ON f.id = s.match_id
 )
-SELECT * FROM judged WHERE reason IS NOT NULL
+SELECT * FROM checked WHERE reason IS NOT NULL

@@ -95,11 +95,11 @@ def run_predictions(
             batch_id, "winners", lambda: spark.createDataFrame([], empty_winners)
         )
         fresh = _fresh(batch, "seq", hw).persist()
-        judged = prediction_changes.judge_submissions(fresh, store.accounts, store.fixtures)
-        snaps.write(batch_id, "refused", judged.filter(F.col("reason").isNotNull()).select(
+        checked = prediction_changes.classify_submissions(fresh, store.accounts, store.fixtures)
+        snaps.write(batch_id, "refused", checked.filter(F.col("reason").isNotNull()).select(
             "seq", "user_id", "match_id", "submitted_at", "reason"
         ))
-        candidates = prediction_changes.winning_submissions(judged.filter(F.col("reason").isNull()))
+        candidates = prediction_changes.winning_submissions(checked.filter(F.col("reason").isNull()))
         # Only winners newer than the pair's winner so far are applied.
         newer = candidates.join(
             applied.select("user_id", "match_id", F.struct("submitted_at", "seq").alias("_prev")),

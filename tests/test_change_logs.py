@@ -97,7 +97,7 @@ def test_save_predictions(store):
     refused = result.refused.count()
     distinct = store.submissions.select("seq").distinct().count()
     admitted = (
-        prediction_changes.judge_submissions(store.submissions, store.accounts, store.fixtures)
+        prediction_changes.classify_submissions(store.submissions, store.accounts, store.fixtures)
         .filter(F.col("reason").isNull())
         .count()
     )

@@ -23,6 +23,6 @@ def plan(name: str):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sql.names())
-def test_query_matches_reference_sql(spark, name, folder):
+def test_query_matches_its_sql(spark, name, folder):
     path = data_dir(folder)
     assert_same_rows(plan(name)(spark, path), path, sql.load(name))
