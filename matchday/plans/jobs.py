@@ -78,7 +78,8 @@ def sync_fixtures(
 
 
 def _live(s: Store) -> fixture_changes.LiveResult:
-    records = feed.parse_feed(feed.live_responses(s.feed_responses))
+    # The parsed records feed several aggregations and two snapshots: parse once.
+    records = feed.parse_feed(feed.live_responses(s.feed_responses)).checkpoint()
     return fixture_changes.apply_live_results(s.fixtures, s.predictions, records)
 
 

@@ -65,7 +65,7 @@ def run_live_results(
         fixtures, hw = snaps.current(batch_id, "fixtures", lambda: store.fixtures)
         predictions, _ = snaps.current(batch_id, "predictions", lambda: store.predictions)
         fresh = _fresh(batch, "response_id", hw).persist()
-        records = feed.parse_feed(feed.live_responses(fresh))
+        records = feed.parse_feed(feed.live_responses(fresh)).checkpoint()
         result = fixture_changes.apply_live_results(fixtures, predictions, records)
         snaps.write(batch_id, "predictions", result.predictions)
         snaps.write(batch_id, "fixtures", result.fixtures)
