@@ -10,6 +10,9 @@ import pyarrow as pa
 from matchday.llm.ragged import run_starts, text_bytes
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+#: An odd base for hashes of byte strings, and its inverse modulo 2 ** 64.
+_BASE = 0x5851F42D4C957F2D
+_BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
 
 def _kinds(*members: tuple[str, int]) -> bytes:
@@ -43,16 +46,32 @@ class Words:
     total: np.ndarray  #: words of each text, repeated ones counted
 
 
-def distinct_words(texts: pa.Array) -> Words:
-    """Distinct runs of letters and digits of each whole text (null as empty)."""
-    raw, bounds = text_bytes(texts)
+def word_runs(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of letters and digits starts and ends; none crosses the end of a text."""
     inside = np.zeros(len(raw) + 1, np.int8)
     inside[:-1] = np.frombuffer(raw.tobytes().translate(IN_WORD), np.int8)
     edge = np.diff(inside, prepend=0)
     # A word that ends where the next text begins is two words.
     border = bounds[1:-1][(bounds[1:-1] > 0) & (bounds[1:-1] < len(raw))]
     starts = np.union1d(np.flatnonzero(edge == 1), border[inside[border] == 1])
-    ends = np.union1d(np.flatnonzero(edge == -1), border[inside[border - 1] == 1])
+    return starts, np.union1d(np.flatnonzero(edge == -1), border[inside[border - 1] == 1])
+
+
+def word_sequence(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All words in order: the index of the text, and a 64-bit hash of all bytes in lower case."""
+    raw, bounds = text_bytes(texts)
+    starts, ends = word_runs(raw, bounds)
+    lower = np.frombuffer(raw.tobytes().translate(LOWER), np.uint8)
+    sums = np.zeros(len(raw) + 1, np.uint64)
+    powers, inverse = (np.cumprod(np.full(len(raw) + 1, base, np.uint64)) for base in (_BASE, _BASE_INVERSE))
+    np.cumsum((lower.astype(np.uint64) + np.uint64(1)) * powers[:-1], out=sums[1:])
+    return np.searchsorted(bounds, starts, "right") - 1, (sums[ends] - sums[starts]) * inverse[starts] * _MIX
+
+
+def distinct_words(texts: pa.Array) -> Words:
+    """Distinct runs of letters and digits of each whole text (null as empty)."""
+    raw, bounds = text_bytes(texts)
+    starts, ends = word_runs(raw, bounds)
     length = ends - starts
     padded = np.frombuffer(raw.tobytes().translate(LOWER) + bytes(8), np.uint8)
     head = np.ndarray((len(raw) + 1,), "<u8", padded, strides=(1,))[starts].astype(np.uint64)
