@@ -10,14 +10,18 @@
 * :func:`stream_leaderboard` keeps per-user totals of streamed predictions in
   Spark's checkpointed state store and publishes the whole board each batch.
 
-Inputs are read in their key order (``response_id``, ``seq``); rows at or
-below the last committed key are replays and are dropped.  Every batch writes
-its own snapshots (predictions before fixtures) before its commit, so a run
-can stop at any point and resume from its checkpoint.
+Inputs may land in any order and more than once.  A submission counts by when
+it was made, so late and repeated ones need no special care.  Live responses
+count in the order of ``response_id``: repeated records are recognised by their
+key, and when a late response lands, its batch applies all records so far again
+to the stored tables.  Every batch writes its own snapshots before its commit,
+so a run can stop at any point and resume from its checkpoint.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,18 +32,6 @@ from matchday.session import new_run_dir
 from matchday.streaming.state import BatchSnapshots, file_stream
 
 
-def _fresh(batch: DataFrame, key: str, high_water: int | None) -> DataFrame:
-    """Rows above the last committed key; copies within the batch are dropped downstream."""
-    return batch if high_water is None else batch.filter(F.col(key) > F.lit(high_water))
-
-
-def _high_water(rows: DataFrame, key: str, previous: int | None) -> int | None:
-    top = rows.agg(F.max(key)).first()[0]
-    if top is None:
-        return previous
-    return top if previous is None else max(top, previous)
-
-
 def _run(stream: DataFrame, handle, checkpoint: str) -> None:
     query = (
         stream.writeStream.foreachBatch(handle)
@@ -62,15 +54,20 @@ def run_live_results(
     snaps = BatchSnapshots(spark, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fixtures, hw = snaps.current(batch_id, "fixtures", lambda: store.fixtures)
+        records = feed.parse_feed(feed.live_responses(batch))
+        applied = snaps.history(batch_id, "records")
+        if applied is not None:
+            records = records.join(applied, on=["response_id", "pos"], how="left_anti")
+        records = snaps.write(batch_id, "records", records)
+        fixtures, last = snaps.current(batch_id, "fixtures", lambda: store.fixtures)
         predictions, _ = snaps.current(batch_id, "predictions", lambda: store.predictions)
-        fresh = _fresh(batch, "response_id", hw).persist()
-        records = feed.parse_feed(feed.live_responses(fresh)).checkpoint()
+        first, newest = records.agg(F.min("response_id"), F.max("response_id")).first()
+        if applied is not None and first is not None and first <= last:
+            fixtures, predictions, records = store.fixtures, store.predictions, applied.unionByName(records)
         result = fixture_changes.apply_live_results(fixtures, predictions, records)
         snaps.write(batch_id, "predictions", result.predictions)
         snaps.write(batch_id, "fixtures", result.fixtures)
-        snaps.commit(batch_id, _high_water(fresh, "response_id", hw) or 0)
-        fresh.unpersist()
+        snaps.commit(batch_id, max(last or 0, newest or 0))
 
     stream = file_stream(spark, landing, FEED_RESPONSES, file_glob, files_per_batch)
     _run(stream, handle, f"{root}/checkpoint")
@@ -90,12 +87,12 @@ def run_predictions(
     empty_winners = "user_id BIGINT, match_id BIGINT, submitted_at TIMESTAMP, seq BIGINT"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        predictions, hw = snaps.current(batch_id, "predictions", lambda: store.predictions)
+        predictions, _ = snaps.current(batch_id, "predictions", lambda: store.predictions)
         applied, _ = snaps.current(
             batch_id, "winners", lambda: spark.createDataFrame([], empty_winners)
         )
-        fresh = _fresh(batch, "seq", hw).persist()
-        checked = prediction_changes.classify_submissions(fresh, store.accounts, store.fixtures)
+        batch = batch.persist()
+        checked = prediction_changes.classify_submissions(batch, store.accounts, store.fixtures)
         snaps.write(batch_id, "refused", checked.filter(F.col("reason").isNotNull()).select(
             "seq", "user_id", "match_id", "submitted_at", "reason"
         ))
@@ -116,8 +113,8 @@ def run_predictions(
             newer.select("user_id", "match_id", F.col("_w.submitted_at").alias("submitted_at"), F.col("_w.seq").alias("seq"))
         )
         snaps.write(batch_id, "winners", winners)
-        snaps.commit(batch_id, _high_water(fresh, "seq", hw) or 0)
-        fresh.unpersist()
+        snaps.commit(batch_id, batch_id)
+        batch.unpersist()
 
     stream = file_stream(spark, landing, SUBMISSIONS, file_glob, files_per_batch)
     _run(stream, handle, f"{root}/checkpoint")
@@ -172,9 +169,10 @@ def run_leaderboard(
     return snaps
 
 
-def _latest_or(snaps: BatchSnapshots, table: str, fallback: DataFrame) -> DataFrame:
+def _latest_or(snaps: BatchSnapshots, table: str, untouched: Callable[[], DataFrame]) -> DataFrame:
+    """The newest snapshot, or the table as it is when nothing has landed."""
     latest = snaps.latest(table)
-    return fallback if latest is None else latest
+    return untouched() if latest is None else latest
 
 
 def stream_live_results(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,7 +181,7 @@ def stream_live_results(spark: SparkSession, folder: str) -> DataFrame:
     snaps = run_live_results(
         spark, store, folder, new_run_dir(spark, "streams/live_results"), "feed_responses.parquet"
     )
-    return _latest_or(snaps, "fixtures", store.fixtures)
+    return _latest_or(snaps, "fixtures", lambda: store.fixtures)
 
 
 def stream_predictions(spark: SparkSession, folder: str) -> DataFrame:
@@ -192,7 +190,7 @@ def stream_predictions(spark: SparkSession, folder: str) -> DataFrame:
     snaps = run_predictions(
         spark, store, folder, new_run_dir(spark, "streams/predictions"), "submissions.parquet"
     )
-    return _latest_or(snaps, "predictions", store.predictions)
+    return _latest_or(snaps, "predictions", lambda: store.predictions)
 
 
 def stream_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,4 +199,4 @@ def stream_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     snaps = run_leaderboard(
         spark, store.accounts, folder, new_run_dir(spark, "streams/leaderboard"), "predictions.parquet"
     )
-    return _latest_or(snaps, "board", standings.overall_leaderboard(store.accounts, store.predictions))
+    return _latest_or(snaps, "board", lambda: standings.overall_leaderboard(store.accounts, store.predictions.limit(0)))

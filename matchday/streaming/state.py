@@ -3,10 +3,9 @@
 A stream keeps its tables as snapshots named by micro-batch id under one
 folder: ``<root>/batches/<id>/<table>``.  After a batch has written all its
 tables it appends a row to ``<root>/commits`` holding the batch id and the
-high-water mark of the ordering key it has applied.  A batch always starts
-from the latest committed batch before it, so a batch that is retried after a
-failure repeats cleanly, and rows delivered again at or below the high-water
-mark are dropped.
+highest ordering key applied so far.  A batch always starts from the latest
+committed batch before it, so a batch that is retried after a failure repeats
+cleanly.
 """
 
 from __future__ import annotations
@@ -70,6 +69,12 @@ class BatchSnapshots:
             return initial(), None
         return self.table(last[0], table), last[1]
 
+    def history(self, batch_id: int, table: str) -> DataFrame | None:
+        """One table of all committed batches before ``batch_id`` together."""
+        commits = self._commits().filter(F.col("batch_id") < batch_id).select("batch_id").distinct().collect()
+        paths = [self.path(row.batch_id, table) for row in commits]
+        return self.spark.read.parquet(*paths) if paths else None
+
     def latest(self, table: str) -> DataFrame | None:
         last = self.last_commit()
         return None if last is None else self.table(last[0], table)

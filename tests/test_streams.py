@@ -93,3 +93,34 @@ def test_stream_leaderboard_equals_batch(spark, store):
     )
     expected = standings.overall_leaderboard(store.accounts, store.predictions)
     assert normalise(snaps.latest("board").collect()) == normalise(expected.collect())
+
+
+def test_live_results_that_land_in_reverse_equal_batch(spark, store):
+    landing = tempfile.mkdtemp(prefix="landing-")
+    root = tempfile.mkdtemp(prefix="stream-")
+    source = os.path.join(data_dir(FOLDER), "feed_responses.parquet")
+    files = land(source, "response_id", landing, split_points(spark, source, "response_id", 3), replay=5)
+    snaps = run_in_two_sessions(
+        lambda r: jobs.run_live_results(spark, store, landing, r, files_per_batch=1), files[::-1], root
+    )
+    expected = fixture_changes.apply_live_results(
+        store.fixtures, store.predictions, feed.parse_feed(feed.live_responses(store.feed_responses))
+    )
+    assert normalise(snaps.latest("fixtures").collect()) == normalise(expected.fixtures.collect())
+    assert normalise(snaps.latest("predictions").collect()) == normalise(expected.predictions.collect())
+
+
+def test_submissions_that_land_in_reverse_equal_batch_but_for_new_ids(spark, store):
+    landing = tempfile.mkdtemp(prefix="landing-")
+    root = tempfile.mkdtemp(prefix="stream-")
+    source = os.path.join(data_dir(FOLDER), "submissions.parquet")
+    files = land(source, "seq", landing, split_points(spark, source, "seq", 3), replay=50)
+    snaps = run_in_two_sessions(
+        lambda r: jobs.run_predictions(spark, store, landing, r, files_per_batch=1), files[::-1], root
+    )
+    expected = prediction_changes.save_predictions(
+        store.predictions, store.submissions, store.accounts, store.fixtures
+    )
+    found = snaps.latest("predictions")
+    assert found.count() == found.select("id").distinct().count()
+    assert normalise(found.drop("id").collect()) == normalise(expected.predictions.drop("id").collect())
