@@ -12,14 +12,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO date and time with a space or T, optional fraction, optional Z or offset.
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
 # The application's own kickoff form, like 6/27/2026 22:00.
 US_DATETIME = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}$"
 US_PATTERN = "M/d/yyyy H:mm"
 # ISO 8601 as a feed writes it: a date, optionally a time, optionally a zone.
 FEED_DATETIME = (
-    r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?)?(Z|[+-]\d{2}:\d{2})?$"
+    r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?(Z|[+-]\d{2}:\d{2})?$"
 )
+# The same without separators, in the date and time and in the offset.
+BASIC_DATETIME = r"^(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})(\d{2})"
+BASIC_OFFSET = r"(:\d{2}|\.\d+)([+-]\d{2})(\d{2})$"
 # An optional sign followed by digits.
 INTEGER_TEXT = r"^[+-]?\d+$"
 
@@ -61,7 +64,8 @@ def parse_kickoff(c: str | Column) -> Column:
 
 def parse_feed_timestamp(c: str | Column) -> Column:
     """A feed's ISO 8601 date or date-time to UTC; null when it does not parse."""
-    c = col_of(c)
+    c = F.regexp_replace(col_of(c), BASIC_DATETIME, "$1-$2-$3T$4:$5:$6")
+    c = F.regexp_replace(c, BASIC_OFFSET, "$1$2:$3")
     return F.when(c.rlike(FEED_DATETIME), F.try_to_timestamp(c))
 
 

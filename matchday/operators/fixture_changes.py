@@ -38,7 +38,7 @@ def largest_id(table: DataFrame) -> int:
 
 def with_new_ids(new_rows: DataFrame, order: list[Column], after: int, name: str = "id") -> DataFrame:
     """Give ``new_rows`` consecutive ids ``after + 1 ...`` in ``order``."""
-    numbered = number_rows(new_rows, order, name="_n")
+    numbered = number_rows(new_rows, order, name="_n", kind="bigint")
     return numbered.withColumn(name, (F.lit(after) + F.col("_n")).cast("bigint")).drop("_n")
 
 
@@ -112,7 +112,7 @@ class LiveResult:
 
     fixtures: DataFrame
     predictions: DataFrame
-    latched: DataFrame  # one row per match whose latch closed: match_id, home, away
+    latched: DataFrame  # one row per match whose latch closed: match_id, _home, _away
 
 
 def apply_live_results(fixtures: DataFrame, predictions: DataFrame, records: DataFrame) -> LiveResult:
@@ -325,7 +325,7 @@ def add_matches(fixtures: DataFrame, edits: DataFrame) -> AddResult:
     adds = edits.filter(F.col("action") == "add")
     stored = fixtures.filter(F.col("api_fixture_id").isNotNull()).select(
         "api_fixture_id", F.lit(True).alias("_stored")
-    )
+    ).distinct()
     firsts = (
         adds.filter(F.col("api_fixture_id").isNotNull() & (F.col("api_fixture_id") != ""))
         .groupBy("api_fixture_id")

@@ -39,6 +39,7 @@ def ordered_measures(
     by: Sequence[str] = (),
     number: str | None = None,
     running: dict[str, Column] | None = None,
+    kind: str = "int",
 ) -> DataFrame:
     """Add a 1-based row number and/or running sums within each ``by`` group.
 
@@ -92,7 +93,7 @@ def ordered_measures(
     if number:
         out.append(
             (F.col(f"l._n_{number}") + F.coalesce(F.col("o._o_rows"), F.lit(0)))
-            .cast("int")
+            .cast(kind)
             .alias(number)
         )
     for name in running:
@@ -108,10 +109,10 @@ def ordered_measures(
 
 
 def number_rows(
-    df: DataFrame, order: Sequence[Column], by: Sequence[str] = (), name: str = "row_no"
+    df: DataFrame, order: Sequence[Column], by: Sequence[str] = (), name: str = "row_no", kind: str = "int"
 ) -> DataFrame:
-    """Number rows 1..n within each ``by`` group (the whole frame when empty)."""
-    return ordered_measures(df, order, by, number=name)
+    """Number rows 1..n within each ``by`` group (the whole frame when empty), as type ``kind``."""
+    return ordered_measures(df, order, by, number=name, kind=kind)
 
 
 def running_total(

@@ -95,6 +95,23 @@ def score_live_matches(spark: SparkSession, folder: str) -> DataFrame:
     return write_snapshot(_live(Store(spark, folder)).predictions, "predictions")
 
 
+def score_live_matches_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Goals and counts of 0, 1 and 2 points of each match that live results scored.
+
+    A match whose latch closed with a goal missing was not scored and counts nothing.
+    """
+    live = _live(Store(spark, folder))
+    by_points = [F.count_if(F.col("points_earned") == p).alias(f"_{p}") for p in range(3)]
+    counts = live.predictions.groupBy("match_id").agg(*by_points)
+    known = F.col("_home").isNotNull() & F.col("_away").isNotNull()
+    return live.latched.join(counts, on="match_id", how="left").select(
+        "match_id",
+        F.col("_home").alias("home_goals"),
+        F.col("_away").alias("away_goals"),
+        *[F.when(known, F.coalesce(F.col(f"_{p}"), F.lit(0))).otherwise(F.lit(0)).alias(f"points_{p}") for p in range(3)],
+    )
+
+
 def edit_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Apply valid admin corrections; writes rescored predictions, refused edits and fixtures."""
     s = Store(spark, folder)

@@ -2,13 +2,11 @@
 
 Every job reads and writes times in UTC, so the session zone is pinned.
 Snapshots and checkpoints go to the folder the cluster names in
-``spark.checkpoint.dir``.  Only a local session without that setting gets a
-fresh private folder of its own.
+``spark.checkpoint.dir``, or to one under its warehouse where that is unset.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -20,6 +18,11 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def accept_repeated_json_keys(spark: SparkSession) -> None:
+    """Read a JSON object that names a key twice by its last value, instead of refusing it."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and snapshots of this session."""
     sc = spark.sparkContext
@@ -30,11 +33,7 @@ def shared_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "set spark.checkpoint.dir to a folder every executor can reach"
-            )
-        configured = tempfile.mkdtemp(prefix="matchday-")
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/matchday-work"
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
 

@@ -5,12 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from conftest import data_dir
 from pyspark.sql import functions as F
 
 from matchday.functions.parsing import parse_feed_timestamp, parse_int_text, parse_kickoff
 from matchday.functions.scoring import prediction_points
 from matchday.functions.status import normalise_status
 from matchday.operators.ordering import number_rows, running_total
+from matchday.plans import jobs
+from matchday.plans.store import Store
 
 
 def _points(ph, pa, h, a):
@@ -103,3 +106,20 @@ def test_global_numbering_is_one_to_n(spark):
     expected = sorted(((r.y, -r.x) for r in df.collect()))
     by_key = {(r.y, -r.x): r.pos for r in got}
     assert [by_key[k] for k in expected] == list(range(1, 20001))
+
+
+def test_feed_times_in_basic_form_and_with_long_fractions(spark):
+    texts = ["20260615T200000Z", "2026-06-15T22:00:00+0200", "2026-06-15T20:00:00.0000009Z", "2026-06-15T20:00:00+00:00", "soon"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r.t for r in df.orderBy("i").select(parse_feed_timestamp("t").cast("string").alias("t")).collect()]
+    assert got == ["2026-06-15 20:00:00"] * 4 + [None]
+
+
+def test_live_summary_counts_every_prediction_of_a_scored_match(spark):
+    folder = data_dir("sf0.01")
+    stored = {r.match_id: r["count"] for r in Store(spark, folder).predictions.groupBy("match_id").count().collect()}
+    rows = jobs.score_live_matches_summary(spark, folder).collect()
+    assert rows and len(rows) == len({r.match_id for r in rows})
+    for r in rows:
+        scored = r.home_goals is not None and r.away_goals is not None
+        assert r.points_0 + r.points_1 + r.points_2 == (stored.get(r.match_id, 0) if scored else 0)
