@@ -265,7 +265,7 @@ def without_repeated_passages(docs: DataFrame, length: int = 400, text_col: str
                 yield pa.RecordBatch.from_arrays([*columns, *map(pa.array, (np.diff(bounds), removed, spans))], schema.names)
 
     states = pa.list_(pa.list_(pa.int64()))
-    blocks = docs.mapInArrow(pack, "block long, rows binary").repartition(buckets // 2, "block").checkpoint()
+    blocks = docs.mapInArrow(pack, "block long, rows binary").checkpoint()
     codes = _answered(blocks.mapInArrow(group, MESSAGE), "codes")
     looked = blocks.join(codes, "block", "left").mapInArrow(single, f"{MESSAGE}, state array<array<long>>").checkpoint()
     singles = _answered(looked.where("bucket >= 0").drop("state"), "singles")
