@@ -4,8 +4,8 @@ Submissions are delivered at least once; copies share a ``seq`` and are
 dropped first.  A submission is checked against the accounts and typed
 fixtures, and per user and match the admitted submission with the latest
 ``submitted_at`` (ties by larger ``seq``) wins.  The winner is found with one
-``max(struct(...))`` aggregation, which combines map-side, so a very active
-user or a popular match is never gathered into one task.
+``max(struct(...))`` aggregation by user and match, so a very active user or a
+popular match is never gathered into one task.
 """
 
 from __future__ import annotations
@@ -58,8 +58,12 @@ def submission_rejects(submissions: DataFrame, accounts: DataFrame, fixtures: Da
 
 
 def winning_submissions(admitted: DataFrame) -> DataFrame:
-    """Per (user, match): the winning values, its ``(submitted_at, seq)`` and the first seq."""
-    return admitted.groupBy("user_id", "match_id").agg(
+    """Per (user, match): the winning values, its ``(submitted_at, seq)`` and the first seq.
+
+    Rows are dealt out by both keys first; after a join on the match alone Spark
+    would group them where they are, a whole match in one task.
+    """
+    return admitted.repartition("user_id", "match_id").groupBy("user_id", "match_id").agg(
         F.max(F.struct("submitted_at", "seq", "predicted_home", "predicted_away")).alias("_w"),
         F.min("seq").alias("_first_seq"),
     )

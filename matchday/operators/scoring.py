@@ -75,17 +75,19 @@ def apply_points(predictions: DataFrame, points: DataFrame) -> DataFrame:
 
 
 def scoring_gaps(fixtures: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Finished matches with both goals whose stored points disagree with the result."""
-    results = scorable_results(fixtures)
-    checked = predictions.join(results, on="match_id", how="inner").withColumn(
-        "_due", prediction_points("predicted_home", "predicted_away", "_home", "_away")
+    """Finished matches with both goals whose stored points disagree with the result.
+
+    Equal guesses with equal points are counted before the join, so a match
+    brings a few hundred rows to it however many players predicted it.
+    """
+    guesses = predictions.groupBy("match_id", "predicted_home", "predicted_away", "points_earned").agg(
+        F.count(F.lit(1)).alias("_n")
     )
-    per_match = checked.groupBy("match_id").agg(
-        F.count(F.lit(1)).alias("predictions"),
-        F.count_if(F.col("points_earned").isNull()).alias("unscored"),
-        F.count_if(
-            F.col("points_earned").isNotNull() & (F.col("points_earned") != F.col("_due"))
-        ).alias("wrong_points"),
+    due = prediction_points("predicted_home", "predicted_away", "_home", "_away")
+    per_match = guesses.join(scorable_results(fixtures), on="match_id", how="inner").groupBy("match_id").agg(
+        F.sum("_n").alias("predictions"),
+        F.sum(F.when(F.col("points_earned").isNull(), F.col("_n")).otherwise(0)).alias("unscored"),
+        F.sum(F.when(F.col("points_earned") != due, F.col("_n")).otherwise(0)).alias("wrong_points"),
     )
     latch = fixtures.select(F.col("id").alias("match_id"), F.col("scores_updated").alias("latch"))
     return (

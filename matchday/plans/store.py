@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from matchday.operators.typed import type_accounts, type_fixtures
-from matchday.session import accept_repeated_json_keys, use_utc
+from matchday.session import accept_repeated_json_keys, split_hot_matches, use_utc
 from matchday.sources.tables import read_stored
 
 
@@ -21,6 +21,7 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str):
         use_utc(spark)
         accept_repeated_json_keys(spark)
+        split_hot_matches(spark)
         self.spark = spark
         self.folder = folder.rstrip("/")
 

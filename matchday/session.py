@@ -18,6 +18,15 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def split_hot_matches(spark: SparkSession) -> None:
+    """Let adaptive execution split a hot match in a join even if a grouping by match follows.
+
+    By default Spark keeps the partitions of such a join to save a later shuffle,
+    so one task would get every prediction on a final.
+    """
+    spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+
+
 def accept_repeated_json_keys(spark: SparkSession) -> None:
     """Read a JSON object that names a key twice by its last value, instead of refusing it."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
