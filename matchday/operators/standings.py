@@ -160,7 +160,7 @@ def approx_points_percentiles(
     totals = total_points(accounts, predictions).join(
         players(accounts).select(F.col("id").alias("user_id")), on="user_id", how="left_semi"
     )
-    fractions = [p / 100.0 for p in POINT_PERCENTILES]
+    fractions = [round(p / 100, 6) for p in POINT_PERCENTILES]
     sketch = totals.agg(
         F.percentile_approx("points", fractions, accuracy).alias("values")
     )

@@ -57,8 +57,3 @@ def unparsed_kickoffs(fixtures: DataFrame) -> DataFrame:
     return f.filter(
         text.isNotNull() & (text != F.lit("")) & parse_kickoff(text).isNull()
     ).select("id", text.alias("kickoff_text"))
-
-
-def player_flag(accounts: DataFrame) -> DataFrame:
-    """Stored accounts with ``player``: the ``is_admin`` text is not exactly ``True``."""
-    return accounts.withColumn("player", ~is_true_text("is_admin"))

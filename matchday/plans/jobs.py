@@ -25,6 +25,7 @@ from matchday.plans.store import Store
 from matchday.schema import FIXTURE_COLUMNS
 from matchday.session import new_run_dir
 from matchday.sources.tables import read_csv_table, write_csv_table, write_snapshot
+from matchday.sources.uploads import read_score_upload
 
 DEFAULT_LEAGUE = "1"
 DEFAULT_SEASON = "2026"
@@ -166,6 +167,12 @@ def import_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def import_uploaded_scores(spark: SparkSession, folder: str, upload: str, import_id: int) -> DataFrame:
+    """Replace imported points from one uploaded score file; writes the next accounts snapshot."""
+    lines = read_score_upload(spark, upload, import_id)
+    return write_snapshot(account_changes.import_scores(Store(spark, folder).users, lines).accounts, "accounts")
+
+
 def import_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Upload lines rejected because their points are not an integer."""
     return account_changes.import_rejects(Store(spark, folder).score_imports)

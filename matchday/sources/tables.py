@@ -85,8 +85,8 @@ def write_csv_table(df: DataFrame, path: str) -> str:
     """Write text columns as a headed CSV the way the store keeps a table.
 
     Values keep their outer spaces and an empty or null value is an empty
-    cell.  The output folder appears complete or not at all: Spark's commit
-    protocol moves the files into place only when every task has finished.
+    cell.  The folder must be new.  It is complete once it holds Spark's
+    ``_SUCCESS`` file; readers on other clusters should wait for that.
     """
     (
         df.write.option("header", True)
