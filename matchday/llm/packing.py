@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchday.llm.ragged import run_starts, text_slices
-from matchday.llm.vocabularies import WordIds
+from matchday.llm.vocabularies import word_ids
 
 #: Bytes of text tokenised at once.
 SLICE_BYTES = 8_000_000
@@ -64,7 +64,7 @@ def power_of_two_sequences(
     ]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(shared.value)
+        words = word_ids(shared)
         for batch in batches:
             for part in text_slices(batch, text_col, SLICE_BYTES):
                 ids, counts = words.encode(part.column(text_col))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchday.llm.ragged import run_starts, text_slices
-from matchday.llm.vocabularies import WordIds
+from matchday.llm.vocabularies import word_ids
 
 #: Bits between two entries of a rank directory.
 RANK_BITS = 512
@@ -89,7 +89,7 @@ def write_token_files(
     schema = T.StructType([*key.fields[:4], T.StructField("doc_ids", T.ArrayType(docs.schema[id_col].dataType)), *key.fields[4:]])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, part, segment, before = WordIds(shared.value), TaskContext.get().partitionId(), 0, 0
+        words, part, segment, before = word_ids(shared), TaskContext.get().partitionId(), 0, 0
         for batch in batches:
             for rows in text_slices(batch, text_col, SEGMENT_BYTES):
                 ids, counts = words.encode(rows.column(text_col))

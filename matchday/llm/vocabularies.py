@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 
 from matchday.llm.ragged import run_starts, take_runs, text_bytes
 
 #: Distinct pieces kept with their ids; beyond it the table starts afresh, which costs time only.
-KEPT_PIECES = 1_500_000
+KEPT_PIECES = 1_000_000
 
 _SPACE, _MARK, _LETTER = 1, 2, 3
 
@@ -109,3 +111,9 @@ class WordIds:
         lengths = (self.starts[1:] - self.starts[:-1])[code]
         ids = take_runs(self.pool, self.starts[code], lengths)
         return ids, np.diff(run_starts(lengths)[np.searchsorted(starts, bounds)])
+
+
+@lru_cache(maxsize=1)
+def word_ids(vocabulary: Broadcast[bytes]) -> WordIds:
+    """The encoder of one job's vocabulary; a Python worker keeps it, so tasks of that job share known pieces."""
+    return WordIds(vocabulary.value)
