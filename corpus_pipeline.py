@@ -19,6 +19,9 @@ from matchday.llm.toxicity import score_toxicity
 from matchday.llm.vocabularies import vocabulary_bytes
 from matchday.session import new_run_dir
 
+#: Words from which on a passage that occurs again is cut out.
+REPEATED_WORDS = 51
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality model rejects."""
@@ -41,8 +44,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes that occurs more than once; a document with nothing left goes."""
-    left = without_repeated_passages(docs).where((F.col("n_removed") == 0) | (F.trim("text") != ""))
+    """Cut out every passage of more than 50 words that occurs more than once; a document with nothing left goes."""
+    left = without_repeated_passages(docs, REPEATED_WORDS, words=True).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
     return left.withColumn("n_chars", F.when(F.col("n_removed") == 0, F.col("n_chars")).otherwise(F.length("text"))).select(docs.columns)
 
 

@@ -6,11 +6,13 @@ of the offset and that of the offset one length on, and these new names serve th
 next step in turn. Names depend on the bytes alone, so all documents share them
 without being sorted together, and overlapping names give the bucket for any length.
 
-Not all offsets travel. The smallest 32-byte bucket in each passage is its anchor,
+Not all offsets travel. The smallest short bucket in each passage is its anchor,
 equal passages have it at the same place, and passages that start close together
 under one anchor are compared as one group: first by the bytes they have in common (the
 core), and by all bytes they cover (the hull). Only where a repeated core has
 different hulls around it are its passages compared one by one.
+
+Passages are counted in bytes or in words. Words take the place of bytes in all of the above.
 """
 
 from __future__ import annotations
@@ -28,8 +30,6 @@ from pyspark.sql import types as T
 from matchday.llm.ragged import run_starts, text_bytes, text_slices
 from matchday.session import shared_dir
 
-#: Bytes of an anchor, of the names kept for longer passages, and offsets compared as one group.
-ANCHOR, NAMED, GROUP = 32, 256, 64
 #: Bytes of text compared with the rest at once; a longer document is compared alone.
 SLICE_BYTES = 4_000_000
 
@@ -46,14 +46,70 @@ def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return name
 
 
-def bucket_names(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Names of the buckets of ``ANCHOR`` and of ``NAMED`` bytes from each offset."""
-    names = np.random.default_rng(0).integers(0, 2**63, 256, np.int64).astype(np.uint64)[raw]
+def name_lengths(length: int) -> tuple[int, int, int]:
+    """Lengths of an anchor and of the names kept, and offsets compared as one group, for passages of ``length``.
+
+    A name must fit into what a group has in common, and two must cover all that it spans.
+    """
+    group = max(1, length * 4 // 25)
+    most = length - group + 1
+    power = 1 << (most.bit_length() - 1)
+    return max(1, power // 8), power if 2 * power >= length + group - 1 else most, group
+
+
+def byte_names() -> np.ndarray:
+    """A name for each value of a byte."""
+    return np.random.default_rng(0).integers(0, 2**63, 256, np.int64).astype(np.uint64)
+
+
+def word_starts(raw: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Offset of each word, with the space after it, and the total at the end.
+
+    Words lie between spaces. In Chinese, Japanese, Thai, Lao, Burmese and Khmer, which
+    are written without spaces, each character is one.
+    """
+    space = (raw == 32) | ((raw >= 9) & (raw <= 13))
+    begins = ~space
+    begins[1:] &= space[:-1]
+    if (raw >= 0xE0).any():
+        after = np.append(raw[1:], np.uint8(0))
+        begins |= (raw >= 0xE3) & (raw <= 0xE9)
+        begins |= (raw == 0xE0) & (after >= 0xB8) & (after <= 0xBB)
+        begins |= (raw == 0xE1) & np.isin(after, [0x80, 0x81, 0x82, 0x9E, 0x9F])
+        begins |= (raw == 0xF0) & (after >= 0xA0)
+    begins[bounds[:-1][bounds[:-1] < len(raw)]] = True
+    return np.append(np.flatnonzero(begins), len(raw))
+
+
+def word_names(raw: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A name for each word by all its bytes, whatever space follows."""
+    if not len(raw):
+        return np.zeros(0, np.uint64)
+    values = byte_names()
+    values[[9, 10, 11, 12, 13, 32]] = 0
+    sizes = np.diff(starts)
+    powers = np.cumprod(np.full(sizes.max(), 0x9E3779B97F4A7C15, np.uint64))
+    sums = np.add.reduceat(values[raw] * powers[np.arange(len(raw)) - np.repeat(starts[:-1], sizes)], starts[:-1])
+    return _joined(sums, sums >> np.uint64(32))
+
+
+def symbols(texts: pa.Array, words: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Names of all bytes or words of some texts, and the offsets between the texts."""
+    raw, bounds = text_bytes(texts)
+    if not words:
+        return byte_names()[raw], bounds
+    starts = word_starts(raw, bounds)
+    return word_names(raw, starts), np.searchsorted(starts, bounds)
+
+
+def bucket_names(names: np.ndarray, anchor: int, named: int) -> tuple[np.ndarray, np.ndarray]:
+    """Names of the buckets of ``anchor`` and of ``named`` symbols from each offset."""
     length, short = 1, names
-    while length < NAMED:
-        names = _joined(names[:-length], names[length:])
-        length *= 2
-        if length == ANCHOR:
+    while length < named:
+        step = min(length, named - length)
+        names = _joined(names[:-step], names[step:])
+        length += step
+        if length == anchor:
             short = names
     return short, names
 
@@ -84,33 +140,34 @@ class Groups:
     names: np.ndarray
 
 
-def passage_groups(raw: np.ndarray, bounds: np.ndarray, length: int) -> Groups:
-    """Group all passages of ``length`` bytes that lie within one text."""
+def passage_groups(single: np.ndarray, bounds: np.ndarray, length: int) -> Groups:
+    """Group all passages of ``length`` symbols, given by their names, that lie within one text."""
+    short_length, named, size = name_lengths(length)
     none = np.zeros(0, np.int64)
     starts, ends = bounds[:-1], bounds[1:]
     long = ends - starts >= length
     if not long.any():
         return Groups(none, none, none, none.astype(np.uint64), none.astype(np.uint64), none, none.astype(np.uint64))
-    short, names = bucket_names(raw)
-    anchor = anchors(short, length - ANCHOR + 1)
+    short, names = bucket_names(single, short_length, named)
+    anchor = anchors(short, length - short_length + 1)
     inside = np.zeros(len(anchor) + 1, np.int8)
     np.add.at(inside, starts[long], 1)
     np.add.at(inside, ends[long] - length + 1, -1)
     inside = np.cumsum(inside[:-1], dtype=np.int8).view(bool)
-    part = (anchor - np.arange(len(anchor))) // GROUP
+    part = (anchor - np.arange(len(anchor))) // size
     change = np.ones(len(anchor) + 1, bool)
     change[1:-1] = (anchor[1:] != anchor[:-1]) | (part[1:] != part[:-1]) | (inside[1:] != inside[:-1])
     change[starts[long]] = True
     edges = np.flatnonzero(change)
     first, last = edges[:-1][inside[edges[:-1]]], edges[1:][inside[edges[:-1]]] - 1
 
-    latest = anchor[first] - part[first] * GROUP
-    earliest = latest - GROUP + 1
+    latest = anchor[first] - part[first] * size
+    earliest = latest - size + 1
     # The distance to the anchor is part of the name: two groups of one place must not pass for a repeat.
-    core = _joined(_joined(names[latest], names[earliest + length - NAMED]), part[first].astype(np.uint64))
+    core = _joined(_joined(names[latest], names[earliest + length - named]), part[first].astype(np.uint64))
     text = np.searchsorted(bounds, first, "right") - 1
     low, high = np.maximum(earliest, bounds[text]), np.minimum(latest + length, bounds[text + 1])
-    hull = _joined(_joined(names[low], names[high - NAMED]), ((low - earliest) * GROUP + latest + length - high).astype(np.uint64))
+    hull = _joined(_joined(names[low], names[high - named]), ((low - earliest) * size + latest + length - high).astype(np.uint64))
     order = np.lexsort([hull, core])
     fresh = np.ones(len(order), bool)
     fresh[1:] = (np.diff(core[order]) != 0) | (np.diff(hull[order]) != 0)
@@ -178,18 +235,20 @@ def _rows(block: pa.Array) -> pa.RecordBatch:
     return pa.ipc.open_stream(block[0].as_buffer()).read_next_batch()
 
 
-def without_repeated_passages(docs: DataFrame, length: int = 400, text_col: str = "text", as_text: bool = True) -> DataFrame:
-    """Remove each byte that lies in a passage of ``length`` bytes that also starts elsewhere.
+def without_repeated_passages(docs: DataFrame, length: int = 400, text_col: str = "text", as_text: bool = True, words: bool = False) -> DataFrame:
+    """Remove each byte that lies in a passage of ``length`` bytes, or ``words``, that also starts elsewhere.
 
     Passages are judged on the UTF-8 bytes of the given texts, within one document each,
     and all their occurrences go, overlapping ones and those within one document
     too. All rows and columns are kept, with what is left in ``text_col``: as text
     without characters that were cut through, or as bytes if ``as_text`` is false. The
     columns ``n_bytes``, ``n_removed`` and ``n_spans`` (unbroken removed runs) are added or
-    replaced. A null text counts as empty, and a text under ``length`` bytes stays whole.
+    replaced. A null text counts as empty, and a text under ``length`` stays whole. Words
+    are compared without the space between them, and go with the space that follows.
     """
-    if not NAMED + GROUP <= length <= 2 * NAMED - GROUP:
-        raise ValueError(f"passages must have {NAMED + GROUP} to {2 * NAMED - GROUP} bytes")
+    if length < 1:
+        raise ValueError("passages must have at least one of the bytes or words they are counted in")
+    _, named, _ = name_lengths(length)
     spark = docs.sparkSession
     shared_dir(spark)
     buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -210,7 +269,7 @@ def without_repeated_passages(docs: DataFrame, length: int = 400, text_col: str
     def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                found = passage_groups(*text_bytes(_rows(batch.column("rows").slice(i, 1)).column(text_col)), length)
+                found = passage_groups(*symbols(_rows(batch.column("rows").slice(i, 1)).column(text_col), words), length)
                 yield _messages(batch.column("block")[i].as_py(), found.core, found.hull, found.count, buckets)
 
     def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,7 +277,7 @@ def without_repeated_passages(docs: DataFrame, length: int = 400, text_col: str
         for batch in batches:
             for i in range(batch.num_rows):
                 row, block = batch.slice(i, 1), batch.column("block")[i].as_py()
-                found = passage_groups(*text_bytes(_rows(row.column("rows")).column(text_col)), length)
+                found = passage_groups(*symbols(_rows(row.column("rows")).column(text_col), words), length)
                 code = _codes(row.column("codes"))[found.entry]
                 _, one = np.unique(found.entry, return_index=True)
                 show = np.zeros(len(code), bool)
@@ -226,7 +285,7 @@ def without_repeated_passages(docs: DataFrame, length: int = 400, text_col: str
                 take = np.flatnonzero(show | (code == ASKED))
                 sizes = found.last[take] - found.first[take] + 1
                 offsets = np.repeat(found.first[take] - run_starts(sizes)[:-1], sizes) + np.arange(sizes.sum())
-                passages = _joined(found.names[offsets], found.names[offsets + length - NAMED])
+                passages = _joined(found.names[offsets], found.names[offsets + length - named])
                 names, place, counts = np.unique(passages, return_inverse=True, return_counts=True)
                 # A shown group stands for at least two.
                 counts[place[np.repeat(code[take] == SHOWN, sizes)]] = 2
@@ -246,10 +305,13 @@ def without_repeated_passages(docs: DataFrame, length: int = 400, text_col: str
                 raw, bounds = text_bytes(rows.column(text_col))
                 first, last, asked, place = (np.array(x, np.int64) for x in row.column("state")[0].as_py())
                 again = asked[_codes(row.column("singles"))[place] != NOTHING] if len(asked) else asked
-                depth = np.zeros(len(raw) + 1, np.int64)
+                starts = word_starts(raw, bounds) if words else None
+                depth = np.zeros(len(starts) if words else len(raw) + 1, np.int64)
                 np.add.at(depth, np.concatenate([first, again]), 1)
                 np.add.at(depth, np.concatenate([last, again]) + length, -1)
                 gone = np.cumsum(depth[:-1]) > 0
+                if words:
+                    gone = np.repeat(gone, np.diff(starts))
                 sums = run_starts(gone)
                 removed = sums[bounds[1:]] - sums[bounds[:-1]]
                 begins = gone.copy()
