@@ -34,13 +34,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates.
+    """Keep one row of each group of near duplicates: the one with the smallest id, any id before none.
 
-    A document without an id stays unless a copy with an id does.
+    Rows are told apart by a key of their own, since ids can be missing or recur. The
+    key is written with the rows, so that it stays the same however often they are read.
     """
-    classes = near_duplicate_texts(docs)
-    others = classes.where(~F.col("class_id").eqNullSafe(F.col("doc_id"))).select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(others, F.col("doc_id").eqNullSafe(F.col("_gone")), "left_anti")
+    path = new_run_dir(spark, "corpus/rows")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    linked = near_duplicate_texts(rows, id_col="_row").where("n_links > 0").select("_row", "class_id")
+    grouped = linked.join(rows.select("_row", "doc_id"), "_row").checkpoint()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))
+    kept = grouped.groupBy("class_id").agg(first.alias("first")).select("first._row")
+    others = grouped.select("_row").join(kept, "_row", "left_anti")
+    return rows.join(others, "_row", "left_anti").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,3 +18,18 @@ def test_passages_of_51_words_are_cut_and_of_50_stay(spark):
     left = {r.doc_id: r for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()}
     assert {i: r.text for i, r in left.items()} == {0: f"one two {short} three", 1: f"four {short} five six"}
     assert all(r.n_chars == len(r.text) for r in left.values())
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    texts = {name: prose(1000 * i, 80) for i, name in enumerate(["with and without id", "unique", "same row", "no id at all", "other ids"])}
+    rows = [
+        (None, "with and without id"), (7, "with and without id"), (None, "unique"), (3, "same row"), (3, "same row"),
+        (None, "no id at all"), (None, "no id at all"), (9, "other ids"), (8, "other ids"), (8, "other ids"),
+    ]
+    docs = spark.createDataFrame([(i, texts[name], len(texts[name])) for i, name in rows] + [(None, None, None), (None, "", 0)], SCHEMA).repartition(3)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    left = corpus_pipeline.cut_repeats(spark, kept, "")
+    want = {(7, "with and without id"), (None, "unique"), (3, "same row"), (None, "no id at all"), (8, "other ids")}
+    found = [(r.doc_id, r.text) for r in left.collect() if r.text]
+    assert len(found) == len(want) and set(found) == {(i, texts[name]) for i, name in want}
+    assert kept.count() == len(want) + 2
