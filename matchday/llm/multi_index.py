@@ -5,6 +5,10 @@ into as many cells as there are pairs of centroids. A query visits the cells in
 order of their summed nearness, found with a heap over the two sorted lists,
 until they hold a set share of all vectors; what lies there is ranked by the true
 inner product.
+
+A large group of copies must not use up that share, nor the centroids, at the cost of
+all other vectors. So equal vectors count once and a crowded cell counts as a few usual
+ones, though all its vectors are compared, and centroids are fitted without near copies.
 """
 
 from __future__ import annotations
@@ -22,10 +26,29 @@ from matchday.llm.vectors import comparable, matrix, one_per_id
 
 #: Centroids of each half, vectors they are fitted to, and the share of all vectors that a query visits.
 CENTROIDS, SAMPLE, VISITED = 64, 20_000, 0.5
+#: Usual cells that one cell counts for at most, and the squared distance of near copies as a share of their squared lengths.
+CROWDED, NEAR = 4, 0.1
 #: Vectors, and queries, compared in one task.
 BLOCK = 8192
 
 
+def without_near_copies(vectors: np.ndarray) -> np.ndarray:
+    """The first vector of each group of near copies, or all distinct ones where fewer than ``CENTROIDS`` are left."""
+    squares = (vectors**2).sum(axis=1)
+    kept = np.zeros(0, np.int64)
+    for start in range(0, len(vectors), 1024):
+        block = np.arange(start, min(start + 1024, len(vectors)))
+        near = lambda a, b: 2 * vectors[a] @ vectors[b].T >= (1 - NEAR) * (squares[a][:, None] + squares[b][None, :])
+        block = block[~near(block, kept).any(axis=1)]
+        kept = np.append(kept, block[~np.tril(near(block, block), -1).any(axis=1)])
+    return vectors[kept] if len(kept) >= CENTROIDS else np.unique(vectors, axis=0)
+
+
+def stop_weights(distinct: np.ndarray) -> np.ndarray:
+    """What each cell counts towards the share to visit, from its number of distinct vectors."""
+    return np.minimum(distinct, int(np.ceil(CROWDED * np.median(distinct[distinct > 0]))))
+
+
 def fit_centroids(half: np.ndarray, rounds: int = 12) -> np.ndarray:
     """Centroids of half vectors by k-means from a fixed start."""
     random = np.random.default_rng(0)
@@ -42,12 +65,12 @@ def nearest_centroid(half: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (half @ centres.T - 0.5 * (centres**2).sum(axis=1)).argmax(axis=1)
 
 
-def visited_cells(first: np.ndarray, second: np.ndarray, counts: np.ndarray, enough: int) -> np.ndarray:
-    """Cells in order of falling summed nearness until ``enough`` vectors are reached, as a table of flags."""
+def visited_cells(first: np.ndarray, second: np.ndarray, weights: np.ndarray, enough: int) -> np.ndarray:
+    """Cells in order of falling summed nearness until their weights reach ``enough``, as a table of flags."""
     rows, columns = np.argsort(-first), np.argsort(-second)
     near, also = first[rows].tolist(), second[columns].tolist()
-    sizes = counts[np.ix_(rows, columns)].tolist()
-    visited = np.zeros(counts.shape, bool)
+    sizes = weights[np.ix_(rows, columns)].tolist()
+    visited = np.zeros(weights.shape, bool)
     heap, reached = [(-near[0] - also[0], 0, 0)], 0
     while heap and reached < enough:
         _, i, j = heappop(heap)
@@ -92,6 +115,7 @@ def nearest_vectors(rows: DataFrame, queries: Column, most: int = 20, id_col: st
     result = f"query_id {kind}, best array<struct<score:double,id:{kind}>>"
     if len(sample) < 2:
         return spark.createDataFrame([], f"query_id {kind}, rank int, {id_col} {kind}, score double")
+    sample = without_near_copies(sample)
     middle = sample.shape[1] // 2 or 1
     books = fit_centroids(sample[:, :middle]), fit_centroids(sample[:, middle:]) if sample.shape[1] > 1 else np.zeros((1, 0))
     shape = len(books[0]), len(books[1])
@@ -105,17 +129,19 @@ def nearest_vectors(rows: DataFrame, queries: Column, most: int = 20, id_col: st
                 yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, cells)], ["id", "vector", "row", "column"])
 
     indexed = usable.mapInArrow(assign, f"id {kind}, vector {vector_kind}, row int, column int")
-    counts = np.zeros(shape, np.int64)
-    for cell in indexed.groupBy("row", "column").count().collect():  # a row for each cell at most
-        counts[cell.row, cell.column] = cell["count"]
-    enough = int(np.ceil(VISITED * counts.sum())) + most
+    counts, distinct = np.zeros(shape, np.int64), np.zeros(shape, np.int64)
+    equal = indexed.groupBy("row", "column", F.xxhash64("vector").alias("same")).count()
+    for cell in equal.groupBy("row", "column").agg(F.sum("count").alias("all"), F.count(F.lit(1)).alias("distinct")).collect():  # a row for each cell at most
+        counts[cell.row, cell.column], distinct[cell.row, cell.column] = cell["all"], cell["distinct"]
+    weights = stop_weights(distinct)
+    enough = int(np.ceil(VISITED * weights.sum())) + most
 
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             table = matrix(batch.column("vector"))
             for i, query in enumerate(table):
                 near = query[:middle] @ shared.value[0].T, query[middle:] @ shared.value[1].T
-                flags = visited_cells(*near, counts, enough)
+                flags = visited_cells(*near, weights, enough)
                 at = np.flatnonzero(flags.any(axis=1))
                 open_columns = pa.array([np.packbits(flags[r]).tobytes() for r in at], pa.binary())
                 same = np.full(len(at), i)

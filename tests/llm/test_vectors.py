@@ -48,6 +48,22 @@ def test_neighbours_equal_brute_force_up_to_recall(spark, table):
     assert hits >= 0.9 * 480
 
 
+@pytest.mark.parametrize("noise", [0.0, 0.02])
+def test_a_large_group_of_copies_leaves_the_recall_of_others(spark, noise):
+    random = np.random.default_rng(2)
+    table = random.normal(size=(2000, 64))
+    table /= np.linalg.norm(table, axis=1)[:, None]
+    table[1200:] = table[1200] + random.normal(size=(800, 64)) * noise / 8
+    table = table.astype(np.float32)
+    found = nearest_vectors(spark.createDataFrame(as_rows(table), SCHEMA), (F.col("id") < 1200) & (F.col("id") % 4 == 0), 20).collect()
+    exact, hits = table.astype(float), 0
+    near = {query: {r.vec_id for r in found if r.query_id == query} for query in range(0, 1200, 4)}
+    for query, own in near.items():
+        scores = (exact * exact[query]).sum(axis=1)
+        hits += len(own & {i for i in np.lexsort([np.arange(2000), -scores])[:21] if i != query})
+    assert hits >= 0.9 * 20 * len(near)
+
+
 def test_few_vectors_give_all_neighbours(spark):
     rows = spark.createDataFrame([(0, [1.0, 0.0], 0), (1, [1.0, 0.0], 0), (2, [0.0, 2.0], 0)], SCHEMA)
     found = nearest_vectors(rows, F.col("id") >= 0, 20).orderBy("query_id", "rank")
