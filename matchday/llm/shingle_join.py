@@ -1,9 +1,8 @@
-"""Texts that share most of their word n-grams, found by a MinHash LSH forest.
+"""Texts that share most of their word n-grams, found by banded MinHash signatures.
 
-Each distinct set of n-grams gets a MinHash signature, dealt over several prefix
-tries. Sets under a common prefix in any trie are candidates; the matched prefix
-starts at full depth and is shortened until a pair at the threshold is found with
-the target recall. Candidates whose signatures agree are gathered in clusters,
+Each distinct set of n-grams gets a MinHash signature, dealt over several bands. Sets
+that agree on all of any band are candidates. All bands have one depth, the largest at
+which a pair at the threshold is still found with the target recall. Candidates whose signatures agree are gathered in clusters,
 and within these the true Jaccard similarity is computed for every pair. Large
 buckets and clusters are dealt into blocks, and blocks return sums and the lowest
 partner of each set, never pairs.
@@ -23,8 +22,8 @@ from matchday.llm.links import components, lowest_reachable, pair_blocks
 from matchday.llm.ragged import run_starts, text_slices
 from matchday.llm.text_features import word_sequence
 
-#: Tries, hashes in each, and the share of pairs at the threshold that must meet in some trie.
-TRIES, DEPTH, RECALL = 16, 6, 0.999
+#: Bands, the most hashes in each, and the share of pairs at the threshold that must meet in some band.
+BANDS, DEPTH, RECALL = 16, 6, 0.999
 #: Candidates stay if their signatures agree as at this many standard errors below the threshold.
 MARGIN = 5.0
 #: Sets compared in one task, by signature and by n-grams, and n-grams counted at once.
@@ -33,9 +32,9 @@ SLICE_BYTES = 4_000_000
 
 
 def matched_depth(least: float) -> int:
-    """The longest prefix by which a pair of similarity ``least`` still meets with the target recall."""
+    """The most hashes in a band by which a pair of similarity ``least`` still meets with the target recall."""
     depth = DEPTH
-    while depth > 1 and 1 - (1 - least**depth) ** TRIES < RECALL:
+    while depth > 1 and 1 - (1 - least**depth) ** BANDS < RECALL:
         depth -= 1
     return depth
 
@@ -136,26 +135,26 @@ def near_duplicate_texts(docs: DataFrame, least: float = 0.8, n: int = 5, id_col
     """
     depth = matched_depth(least)
     kind = docs.schema[id_col].dataType
-    schema = T.StructType([T.StructField("id", kind), T.StructField("size", T.LongType()), *(T.StructField(c, T.BinaryType()) for c in ("grams", "marks")), T.StructField("tries", T.ArrayType(T.LongType()))])
+    schema = T.StructType([T.StructField("id", kind), T.StructField("size", T.LongType()), *(T.StructField(c, T.BinaryType()) for c in ("grams", "marks")), T.StructField("bands", T.ArrayType(T.LongType()))])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, text_col, SLICE_BYTES):
                 grams, bounds = word_ngrams(part.column(text_col), n)
-                found = signatures(grams, bounds, TRIES * depth)
-                prefixes = np.zeros((part.num_rows, TRIES), np.uint64) + np.arange(TRIES, dtype=np.uint64)
-                for level in found.reshape(-1, TRIES, depth).transpose(2, 0, 1):
+                found = signatures(grams, bounds, BANDS * depth)
+                prefixes = np.zeros((part.num_rows, BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
+                for level in found.reshape(-1, BANDS, depth).transpose(2, 0, 1):
                     prefixes = _mixed(prefixes + level)
                 sets = pa.Array.from_buffers(pa.large_binary(), part.num_rows, [None, pa.py_buffer(bounds * 4), pa.py_buffer(grams)]).cast(pa.binary())
                 marks = pa.array([m.tobytes() for m in (found >> np.uint32(3)).astype(np.uint8)], pa.binary())
-                tries = pa.ListArray.from_arrays(np.arange(part.num_rows + 1, dtype=np.int32) * TRIES, pa.array(prefixes.view(np.int64).ravel()))
-                yield pa.RecordBatch.from_arrays([part.column(id_col), pa.array(np.diff(bounds)), sets, marks, tries], schema.names)
+                bands = pa.ListArray.from_arrays(np.arange(part.num_rows + 1, dtype=np.int32) * BANDS, pa.array(prefixes.view(np.int64).ravel()))
+                yield pa.RecordBatch.from_arrays([part.column(id_col), pa.array(np.diff(bounds)), sets, marks, bands], schema.names)
 
     described = docs.select(id_col, text_col).mapInArrow(describe, schema).withColumn("node", F.xxhash64("size", "grams")).checkpoint()
     full = described.where("size > 0")
     one = full.groupBy("node").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
-    sets = full.select("node", "marks", "tries").dropDuplicates(["node"])
-    bucketed = sets.select("node", "marks", F.explode("tries").alias("prefix"))
+    sets = full.select("node", "marks", "bands").dropDuplicates(["node"])
+    bucketed = sets.select("node", "marks", F.explode("bands").alias("prefix"))
     resembling = pair_blocks(bucketed, ["prefix"], "node", BUCKET).groupBy("prefix", "left", "right").applyInArrow(lambda t: _near(t, least), "a long, b long")
     clusters = components(resembling)
 

@@ -48,7 +48,7 @@ def test_links_and_classes_equal_brute_force(spark, monkeypatch, block):
 
 def test_prefix_is_shortened_until_recall_is_met():
     depth = matched_depth(0.8)
-    assert 1 - (1 - 0.8**depth) ** shingle_join.TRIES >= shingle_join.RECALL > 1 - (1 - 0.8 ** (depth + 1)) ** shingle_join.TRIES
+    assert 1 - (1 - 0.8**depth) ** shingle_join.BANDS >= shingle_join.RECALL > 1 - (1 - 0.8 ** (depth + 1)) ** shingle_join.BANDS
     assert matched_depth(0.99) == shingle_join.DEPTH
 
 
