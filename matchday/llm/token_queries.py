@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from matchday.llm.byte_tokens import decode_ids, encode_texts
 from matchday.llm.packing import power_of_two_sequences
+from matchday.llm.token_alignment import weigh_links
 from matchday.llm.token_files import read_token_files, write_token_files
 from matchday.llm.vocabularies import vocabulary_bytes
 from matchday.session import new_run_dir
@@ -34,3 +35,9 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     path = new_run_dir(spark, "tokens")
     write_token_files(docs, vocabulary_bytes("word_bpe_49k.json"), 1, path)
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def aligned_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
+    """Where byte-level and word-piece tokens of all documents end together, and how common their links are."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return weigh_links(docs, vocabulary_bytes("byte_bpe_50k.tiktoken"), vocabulary_bytes("piece_bpe_32k.model"))
