@@ -30,9 +30,9 @@ from matchday.llm.byte_tokens import ByteIds, read_ranks
 from matchday.llm.ragged import run_starts, take_runs, text_bytes, text_slices
 from matchday.session import new_run_dir
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 #: Distinct words kept with their pieces; beyond it the table starts afresh, which costs time only.
-KEPT_WORDS = 300_000
+KEPT_WORDS = 200_000
 #: Pairs with more than this share of all links, one in so many, have their counts sent to every task.
 FREQUENT_PAIRS = 250_000
 #: How a space is written inside pieces.
