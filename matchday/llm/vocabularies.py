@@ -12,7 +12,7 @@ from pyspark import Broadcast
 from matchday.llm.ragged import run_starts, take_runs, text_bytes
 
 #: Distinct pieces kept with their ids; beyond it the table starts afresh, which costs time only.
-KEPT_PIECES = 1_000_000
+KEPT_PIECES = 300_000
 
 _SPACE, _MARK, _LETTER = 1, 2, 3
 
