@@ -41,8 +41,11 @@ ASIDE_WORDS = frozenset(
     recommended share sharing social comment comments disqus respond reply replies pagination pager widget toolbar contentinfo complementary hidden""".split()
 )
 
-#: A block with this share of its characters in links is no running text.
-MOST_LINKED = 0.5
+#: Words in a class name that tell what an element has or does, not what it is, as in has-sidebar or share-enabled.
+STATE_WORDS = frozenset("has with without no is show hide enabled disabled free ready".split())
+
+#: A block with more than this share of its characters in links is no running text; up to the lower share, a long one is.
+MOST_LINKED, FEW_LINKED = 0.5, 0.2
 #: Characters from which a block can be decided by its words, and the share of stop words that running text has.
 LONG, STOP_SHARE = 70, 0.15
 
@@ -94,7 +97,8 @@ class _Blocks(HTMLParser):
             self.open = []
         unseen, aside, section = self._state()
         given = dict(attrs)
-        words = set(re.findall("[a-z]+", " ".join(given.get(k) or "" for k in ("class", "id", "role")).lower()))
+        names = [re.findall("[a-z]+", name) for k in ("class", "id", "role") for name in (given.get(k) or "").lower().split()]
+        words = {word for name in names if not STATE_WORDS.intersection(name) for word in name}
         hidden = "hidden" in given or given.get("aria-hidden") == "true" or re.search(r"display\s*:\s*none", given.get("style") or "")
         around = tag in ASIDE_ELEMENTS or bool(words & ASIDE_WORDS) or not section and (tag == "header" or "header" in words)
         if tag in ("article", "main") and not around:
@@ -142,6 +146,8 @@ def first_label(block: Block) -> bool | None:
         return False
     if len(block.text) < LONG:
         return None
+    if block.linked <= FEW_LINKED * len(block.text):
+        return True
     words = [w.strip(".,;:!?\"'()").lower() for w in block.text.split()]
     return True if sum(w in STOP_WORDS for w in words) >= STOP_SHARE * len(words) else None
 
@@ -150,19 +156,20 @@ def main_text(html: str | None) -> str:
     """The main text of a page: its blocks joined by one space; empty for a null or empty page.
 
     An open block takes the label of the nearest decided block of its section, main
-    text on a tie. Where nothing of a section is decided, an article is kept and
-    loose text is not. If a page has articles, text outside them is left out.
+    text on a tie. Where no block of a section is decided to be main text, the open ones
+    of an article are kept and loose text is not. If a page has articles, text outside them is left out.
     """
     blocks = page_blocks(html or "")
     labels = [first_label(b) for b in blocks]
     articles = any(b.section and not b.aside and label is not False for b, label in zip(blocks, labels, strict=True))
+    told = {b.section for b, label in zip(blocks, labels, strict=True) if label}
     sides: list[list[tuple[int, bool] | None]] = []
     for order in (range(len(blocks)), range(len(blocks) - 1, -1, -1)):
         last: dict[int, tuple[int, bool]] = {}
         seen: list[tuple[int, bool] | None] = [None] * len(blocks)
         for i in order:
             seen[i] = last.get(blocks[i].section)
-            if labels[i] is not None and not blocks[i].aside:
+            if labels[i] is not None and not blocks[i].aside and blocks[i].section in told:
                 last[blocks[i].section] = (i, labels[i])
         sides.append(seen)
     kept = []
