@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 import sequential as seq
@@ -167,3 +168,44 @@ def test_account_requests_reuse_freed_ids_and_names(spark):
     deleted = {r.user_id for r in result.deleted_ids.collect()}
     assert {p.id for p in predictions.collect() if p.user_id in deleted} == gone
     assert {a["id"] for a in accounts} == {1, 3, 4, 5, 6, 7}
+
+
+def account_log(seed: int, n: int):
+    """Invented accounts and requests: many deletions name the newest account, names and ids come back."""
+    rng = random.Random(seed)
+    t0 = dt.datetime(2026, 5, 1)
+    names = [None, "admin", "Ana", "ana", "ben", "ben", "cy", "dee"]
+    accounts = [{"id": i, "username": name, "password_hash": "h", "is_admin": name == "admin", "imported_points": i, "created_at": t0}
+                for i, name in zip(sorted(rng.sample(range(1, 20), len(names))), names)]
+    requests, live = [], list(accounts)
+    for i in range(1, n + 1):
+        newest = max((a["id"] for a in live), default=0)
+        user_id = rng.choice([newest, newest, newest - 1, rng.randint(1, 40), None])
+        row = {"request_id": 3 * i, "requested_at": t0 + dt.timedelta(minutes=i), "action": "delete", "user_id": user_id,
+               "username": None, "password_hash": None, "is_admin": None}
+        if rng.random() < 0.6:
+            row |= {"action": "signup", "user_id": None, "is_admin": rng.choice([True, None]),
+                    "username": rng.choice([f"n{rng.randint(1, 15)}", " ana\t", "ben", "admin", " ", None, f"new{i}"])}
+        requests.append(row)
+        live = seq.apply_account_requests(accounts, requests, [])[0]
+    return accounts, requests
+
+
+@pytest.mark.parametrize("at_once", [1000, 25])
+def test_deletions_of_the_newest_account_need_no_further_jobs(spark, at_once):
+    accounts, requests = account_log(at_once, 90)
+    users = spark.createDataFrame([tuple(a.values()) for a in accounts], TYPED_ACCOUNTS)
+    log = spark.createDataFrame([tuple(r.values()) for r in [*requests[::-1], *requests[:20]]], ACCOUNT_REQUESTS)
+    result = account_changes.apply_account_requests(users, log, None, at_once)
+    expected, refused, _ = seq.apply_account_requests(accounts, requests, [])
+    assert normalise(result.accounts.collect()) == as_rows(expected, TYPED_ACCOUNTS.names)
+    assert {r.request_id: r.reason for r in result.refused.collect()} == refused
+    pops = sum(r["action"] == "delete" and r["request_id"] not in refused for r in requests)
+    assert pops > 15
+
+
+def test_no_accounts_and_no_requests(spark):
+    none, nobody = spark.createDataFrame([], ACCOUNT_REQUESTS), spark.createDataFrame([], TYPED_ACCOUNTS)
+    assert account_changes.apply_account_requests(nobody, none, None).accounts.count() == 0
+    first = spark.createDataFrame([(5, dt.datetime(2026, 5, 1), "signup", None, "ana", None, None)], ACCOUNT_REQUESTS)
+    assert [r.id for r in account_changes.apply_account_requests(nobody, first, None).accounts.collect()] == [1]
