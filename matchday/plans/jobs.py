@@ -198,7 +198,7 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _account_requests(s: Store) -> account_changes.AccountRequestResult:
-    return account_changes.apply_account_requests(s.users, s.account_requests, s.predictions)
+    return account_changes.apply_account_requests(s.users, s.account_requests)
 
 
 def apply_account_requests(spark: SparkSession, folder: str) -> DataFrame:

@@ -164,6 +164,7 @@ STORED = {
     "score_imports": SCORE_IMPORTS,
     "match_edits": MATCH_EDITS,
     "account_requests": ACCOUNT_REQUESTS,
+    "account_deliveries": ACCOUNT_REQUESTS,
 }
 
 FIXTURE_COLUMNS = [f.name for f in TYPED_FIXTURES.fields]

@@ -7,6 +7,9 @@
   winning ``(submitted_at, seq)`` of every user and match pair is kept beside
   the predictions, so a submission that arrives later but was made earlier
   never replaces a newer one.
+* :func:`stream_account_requests` applies sign-ups and deletions.  It remembers
+  every request it has applied, so one that is delivered again changes nothing, and
+  the next batch starts from the ids and names that the last one left.
 * :func:`stream_leaderboard` keeps per-user totals of streamed predictions in
   Spark's checkpointed state store and publishes the whole board each batch.
 
@@ -25,9 +28,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.operators import feed, fixture_changes, prediction_changes, standings
+from matchday.operators import account_changes, feed, fixture_changes, prediction_changes, standings
 from matchday.plans.store import Store
-from matchday.schema import FEED_RESPONSES, PREDICTIONS, SUBMISSIONS
+from matchday.schema import ACCOUNT_REQUESTS, FEED_RESPONSES, PREDICTIONS, SUBMISSIONS
 from matchday.session import new_run_dir
 from matchday.streaming.state import BatchSnapshots, file_stream
 
@@ -121,6 +124,45 @@ def run_predictions(
     return snaps
 
 
+def run_account_requests(
+    spark: SparkSession,
+    store: Store,
+    landing: str,
+    root: str,
+    file_glob: str | None = None,
+    files_per_batch: int | None = None,
+) -> BatchSnapshots:
+    """Apply sign-ups and deletions landing in ``landing``; state and checkpoint live under ``root``.
+
+    Each batch writes its new ``requests``, their ``outcomes`` (refused ones with a
+    reason), and what they change in ``accounts`` and ``predictions``.
+    """
+    snaps = BatchSnapshots(spark, root)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        last = snaps.last_commit(before=batch_id)
+        new = batch.dropDuplicates(["request_id"])
+        if last:
+            # Only a request no newer than the last one applied can be a repeat.
+            doubtful = new.filter(F.col("request_id") <= last[1]).select("request_id")
+            seen = snaps.history(batch_id, "requests").select("request_id").join(doubtful, "request_id", "left_semi")
+            new = new.join(seen, "request_id", "left_anti")
+        new = snaps.write(batch_id, "requests", new)
+        users = snaps.merged("accounts", lambda: store.users, before=batch_id)
+        result = account_changes.apply_account_requests(users, new)
+        outcomes = snaps.write(batch_id, "outcomes", result.outcomes)
+        added, touched = account_changes.changed_accounts(new, outcomes)
+        snaps.write_changes(batch_id, "accounts", added, touched, lambda: store.users)
+        deleted = account_changes.deleted_accounts(outcomes)
+        orphaned = store.predictions.join(deleted, "user_id", "left_semi")
+        snaps.write_changes(batch_id, "predictions", store.predictions.limit(0), orphaned, lambda: store.predictions)
+        newest = new.agg(F.max("request_id")).first()[0]
+        snaps.commit(batch_id, max(x for x in (newest, last[1] if last else 0, 0) if x is not None))
+
+    _run(file_stream(spark, landing, ACCOUNT_REQUESTS, file_glob, files_per_batch), handle, f"{root}/checkpoint")
+    return snaps
+
+
 def run_leaderboard(
     spark: SparkSession,
     accounts: DataFrame,
@@ -193,6 +235,15 @@ def stream_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return _latest_or(snaps, "predictions", lambda: store.predictions)
 
 
+def stream_account_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the delivered sign-ups and deletions of ``folder`` into its accounts."""
+    store = Store(spark, folder)
+    snaps = run_account_requests(
+        spark, store, folder, new_run_dir(spark, "streams/account_requests"), "account_deliveries.parquet"
+    )
+    return snaps.merged("accounts", lambda: store.users)
+
+
 def stream_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the predictions of ``folder`` into a continuously published overall board."""
     store = Store(spark, folder)

@@ -6,6 +6,11 @@ tables it appends a row to ``<root>/commits`` holding the batch id and the
 highest ordering key applied so far.  A batch always starts from the latest
 committed batch before it, so a batch that is retried after a failure repeats
 cleanly.
+
+A large table of which a batch changes little is kept as changes: each batch
+writes the rows it adds, alters or removes, and readers lay them over the table
+as it was before.  Now and then a batch writes the whole table anew, which bounds
+how many changes a reader has to merge.
 """
 
 from __future__ import annotations
@@ -17,6 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Every so many batches, a table kept as changes is written whole.
+WHOLE_EVERY = 20
+
 COMMIT_SCHEMA = T.StructType(
     [T.StructField("batch_id", T.LongType()), T.StructField("high_water", T.LongType())]
 )
@@ -69,6 +77,30 @@ class BatchSnapshots:
             return initial(), None
         return self.table(last[0], table), last[1]
 
+    def _batches(self, before: int | None) -> list[int]:
+        commits = self._commits()
+        if before is not None:
+            commits = commits.filter(F.col("batch_id") < before)
+        return sorted(row.batch_id for row in commits.select("batch_id").distinct().collect())
+
+    def merged(self, table: str, initial: Callable[[], DataFrame], before: int | None = None) -> DataFrame:
+        """A table kept as changes by ``id``, as all batches (those before ``before``) left it."""
+        done = self._batches(before)
+        whole = [b for b in done if b % WHOLE_EVERY == WHOLE_EVERY - 1]
+        base = self.table(whole[-1], table) if whole else initial()
+        later = [self.path(b, f"{table}_changes") for b in done if not whole or b > whole[-1]]
+        return lay_over(base, self.spark.read.parquet(*later)) if later else base
+
+    def write_changes(
+        self, batch_id: int, table: str, changed: DataFrame, removed: DataFrame, initial: Callable[[], DataFrame]
+    ) -> None:
+        """Write the rows a batch adds or alters and the ``id`` of those it removes."""
+        gone = removed.select("id").join(changed.select("id"), "id", "left_anti").distinct()
+        rows = changed.withColumn("_gone", F.lit(False)).unionByName(gone.withColumn("_gone", F.lit(True)), allowMissingColumns=True)
+        changes = self.write(batch_id, f"{table}_changes", rows.withColumn("_batch", F.lit(batch_id)))
+        if batch_id % WHOLE_EVERY == WHOLE_EVERY - 1:
+            self.write(batch_id, table, lay_over(self.merged(table, initial, before=batch_id), changes))
+
     def history(self, batch_id: int, table: str) -> DataFrame | None:
         """One table of all committed batches before ``batch_id`` together."""
         commits = self._commits().filter(F.col("batch_id") < batch_id).select("batch_id").distinct().collect()
@@ -80,6 +112,14 @@ class BatchSnapshots:
         return None if last is None else self.table(last[0], table)
 
 
+def lay_over(base: DataFrame, changes: DataFrame) -> DataFrame:
+    """``base`` with the last change of every ``id``: new values, or no row where it is gone."""
+    row = F.struct(*base.columns, "_gone")
+    last = changes.groupBy("id").agg(F.max_by(row, "_batch").alias("_row"))
+    kept = last.where("NOT _row._gone").select("_row.*").select(*base.columns)
+    return base.join(last.select("id"), "id", "left_anti").select(*base.columns).unionByName(kept)
+
+
 def file_stream(
     spark: SparkSession,
     folder: str,

@@ -114,7 +114,7 @@ def test_import_scores(store):
 
 
 def test_apply_account_requests(store):
-    result = account_changes.apply_account_requests(store.users, store.account_requests, store.predictions)
+    result = account_changes.apply_account_requests(store.users, store.account_requests)
     accounts, refused, gone = seq.apply_account_requests(
         dicts(store.users), dicts(store.account_requests), dicts(store.predictions)
     )
@@ -158,7 +158,7 @@ def test_account_requests_reuse_freed_ids_and_names(spark):
     predictions = spark.createDataFrame(
         [(1, 5, 1, 1, 0, None, t0), (2, 2, 1, 0, 0, 1, t0), (3, 3, 1, 2, 2, 0, t0)], PREDICTIONS
     )
-    result = account_changes.apply_account_requests(users, requests, predictions)
+    result = account_changes.apply_account_requests(users, requests)
     accounts, refused, gone = seq.apply_account_requests(
         dicts(users), dicts(requests), dicts(predictions)
     )
@@ -196,7 +196,7 @@ def test_deletions_of_the_newest_account_need_no_further_jobs(spark, at_once):
     accounts, requests = account_log(at_once, 90)
     users = spark.createDataFrame([tuple(a.values()) for a in accounts], TYPED_ACCOUNTS)
     log = spark.createDataFrame([tuple(r.values()) for r in [*requests[::-1], *requests[:20]]], ACCOUNT_REQUESTS)
-    result = account_changes.apply_account_requests(users, log, None, at_once)
+    result = account_changes.apply_account_requests(users, log, at_once)
     expected, refused, _ = seq.apply_account_requests(accounts, requests, [])
     assert normalise(result.accounts.collect()) == as_rows(expected, TYPED_ACCOUNTS.names)
     assert {r.request_id: r.reason for r in result.refused.collect()} == refused
@@ -206,6 +206,6 @@ def test_deletions_of_the_newest_account_need_no_further_jobs(spark, at_once):
 
 def test_no_accounts_and_no_requests(spark):
     none, nobody = spark.createDataFrame([], ACCOUNT_REQUESTS), spark.createDataFrame([], TYPED_ACCOUNTS)
-    assert account_changes.apply_account_requests(nobody, none, None).accounts.count() == 0
+    assert account_changes.apply_account_requests(nobody, none).accounts.count() == 0
     first = spark.createDataFrame([(5, dt.datetime(2026, 5, 1), "signup", None, "ana", None, None)], ACCOUNT_REQUESTS)
-    assert [r.id for r in account_changes.apply_account_requests(nobody, first, None).accounts.collect()] == [1]
+    assert [r.id for r in account_changes.apply_account_requests(nobody, first).accounts.collect()] == [1]

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
+import time
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,9 +14,10 @@ import pytest
 from compare import normalise
 from conftest import data_dir
 
-from matchday.operators import feed, fixture_changes, prediction_changes, standings
+from matchday.operators import account_changes, feed, fixture_changes, prediction_changes, standings
 from matchday.plans.store import Store
-from matchday.streaming import jobs
+from matchday.schema import ACCOUNT_REQUESTS, RAW_ACCOUNTS
+from matchday.streaming import jobs, state
 
 FOLDER = "sf0.01"
 
@@ -39,13 +42,16 @@ def split_points(spark, path, key, parts):
 
 
 def run_in_two_sessions(runner, files, root):
-    """Land the first files, run, then land the rest and run again from the same checkpoint."""
-    half = len(files) // 2
-    for path, part in files[:half]:
-        pq.write_table(part, path)
-    runner(root)
-    for path, part in files[half:]:
+    """Land the first files, run, then land the rest and run again from the same checkpoint.
+
+    Files land a second apart, as streams take them by their time.
+    """
+    half, now = len(files) // 2, int(time.time())
+    for i, (path, part) in enumerate(files):
+        if i == half:
+            runner(root)
         pq.write_table(part, path)
+        os.utime(path, (now + i, now + i))
     return runner(root)
 
 
@@ -124,3 +130,45 @@ def test_submissions_that_land_in_reverse_equal_batch_but_for_new_ids(spark, sto
     found = snaps.latest("predictions")
     assert found.count() == found.select("id").distinct().count()
     assert normalise(found.drop("id").collect()) == normalise(expected.predictions.drop("id").collect())
+
+
+@pytest.mark.parametrize("whole_every", [20, 2])
+def test_stream_account_requests_equals_batch(spark, store, monkeypatch, whole_every):
+    monkeypatch.setattr(state, "WHOLE_EVERY", whole_every)
+    landing = tempfile.mkdtemp(prefix="landing-")
+    source = pq.read_table(os.path.join(data_dir(FOLDER), "account_deliveries.parquet"))
+    size = -(-source.num_rows // 5)
+    files = [(os.path.join(landing, f"chunk_{i}.parquet"), source.slice(i * size, size)) for i in range(5)]
+    # The last file also delivers the first requests again.
+    files[-1] = (files[-1][0], pa.concat_tables([files[-1][1], source.slice(0, 60)]))
+    snaps = run_in_two_sessions(
+        lambda r: jobs.run_account_requests(spark, store, landing, r, files_per_batch=1),
+        files,
+        tempfile.mkdtemp(prefix="stream-"),
+    )
+    expected = account_changes.apply_account_requests(store.users, store.raw("account_deliveries"))
+    assert normalise(snaps.merged("accounts", lambda: store.users).collect()) == normalise(expected.accounts.collect())
+    left = store.predictions.join(expected.deleted_ids, "user_id", "left_anti").select(*store.predictions.columns)
+    assert left.count() < store.predictions.count()
+    assert normalise(snaps.merged("predictions", lambda: store.predictions).collect()) == normalise(left.collect())
+    refused = account_changes.refused_requests(snaps.history(100, "outcomes"))
+    assert normalise(refused.collect()) == normalise(expected.refused.collect())
+
+
+def test_a_late_first_delivery_is_applied_and_a_repeat_is_not(spark, tmp_path):
+    # Made-up requests: 2 deletes the newest account, whose id a later sign-up takes; then 2 is delivered again.
+    t0 = dt.datetime(2026, 7, 1)
+    users = [(7, "ana", None, "False", 0, None)]
+    folder = str(tmp_path / "tables")
+    spark.createDataFrame(users, RAW_ACCOUNTS).write.parquet(f"{folder}/accounts.parquet")
+    small = Store(spark, folder)
+
+    def request(i, name=None, user_id=None):
+        return (i, t0, "signup" if name else "delete", user_id, name, None, None)
+
+    landing = tmp_path / "landing"
+    for part in ([request(2, user_id=7)], [request(5, "ben")], [request(2, user_id=7), request(3, "cy")]):
+        spark.createDataFrame(part, ACCOUNT_REQUESTS).coalesce(1).write.mode("append").parquet(str(landing))
+        snaps = jobs.run_account_requests(spark, small, str(landing), str(tmp_path / "stream"))
+    found = snaps.merged("accounts", lambda: small.users).select("id", "username")
+    assert sorted(map(tuple, found.collect())) == [(1, "ben"), (2, "cy")]
