@@ -57,6 +57,13 @@ def submission_rejects(submissions: DataFrame, accounts: DataFrame, fixtures: Da
     ).select("seq", "user_id", "match_id", "submitted_at", "reason")
 
 
+def newer_than_stored(submissions: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Submissions made after the stored prediction of their user and match, and those without one."""
+    stored = predictions.groupBy("user_id", "match_id").agg(F.max("submitted_at").alias("_stored_at"))
+    newer = F.col("_stored_at").isNull() | (F.col("submitted_at") > F.col("_stored_at"))
+    return submissions.join(stored, ["user_id", "match_id"], "left").where(newer).select(submissions.columns)
+
+
 def winning_submissions(admitted: DataFrame) -> DataFrame:
     """Per (user, match): the winning values, its ``(submitted_at, seq)`` and the first seq.
 

@@ -8,7 +8,7 @@ exactly, spaces and case included.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchday.functions.parsing import (
@@ -57,3 +57,23 @@ def unparsed_kickoffs(fixtures: DataFrame) -> DataFrame:
     return f.filter(
         text.isNotNull() & (text != F.lit("")) & parse_kickoff(text).isNull()
     ).select("id", text.alias("kickoff_text"))
+
+
+def store_accounts(users: DataFrame) -> DataFrame:
+    """Typed users in the stored layout, from which :func:`type_accounts` gives the same users again."""
+    return users.withColumns({
+        "is_admin": _flag_text("is_admin"),
+        "created_at": F.date_format("created_at", "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"),
+    })
+
+
+def store_fixtures(fixtures: DataFrame) -> DataFrame:
+    """Typed fixtures in the stored layout, from which :func:`type_fixtures` gives the same fixtures again."""
+    return fixtures.withColumns({
+        "scores_updated": _flag_text("scores_updated"),
+        "kickoff_utc": F.date_format("kickoff_utc", "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"),
+    })
+
+
+def _flag_text(name: str) -> Column:
+    return F.when(F.col(name), F.lit("True")).otherwise(F.lit("False"))
