@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchday.functions.parsing import blank_to_null
-from matchday.functions.scoring import is_finished
+from matchday.functions.scoring import is_finished, prediction_points
 from matchday.operators.ordering import number_rows
 from matchday.operators.scoring import score_against
 from matchday.schema import EDITABLE_STATUSES, FIXTURE_COLUMNS, MAX_EDITED_GOALS
@@ -282,6 +282,18 @@ def edit_matches(fixtures: DataFrame, predictions: DataFrame, edits: DataFrame)
     return EditResult(next_fixtures, score_against(predictions, results))
 
 
+def correction_awards(fixtures: DataFrame, predictions: DataFrame, edits: DataFrame) -> DataFrame:
+    """Points that finished corrections award, as ``(id, points)`` of each prediction on their matches.
+
+    The last valid finished edit of a match counts; a later unfinished one takes nothing back.
+    """
+    valid = classify_edits(fixtures, edits).filter(F.col("reason").isNull() & is_finished("status"))
+    last = valid.groupBy("match_id").agg(F.max(F.struct("edit_id", "home_goals", "away_goals")).alias("_e"))
+    results = last.select("match_id", F.col("_e.home_goals").alias("_home"), F.col("_e.away_goals").alias("_away"))
+    points = prediction_points("predicted_home", "predicted_away", "_home", "_away")
+    return predictions.join(results, "match_id").select("id", points.alias("points"))
+
+
 def finalize_scores(fixtures: DataFrame, edits: DataFrame) -> DataFrame:
     """Set final goals and status from finished edits and close the latch, scoring nothing.
 
@@ -360,19 +372,29 @@ def add_matches(fixtures: DataFrame, edits: DataFrame) -> AddResult:
     return AddResult(fixtures.unionByName(added), refused)
 
 
-def patch_matches(fixtures: DataFrame, patches: DataFrame, order: str = "seq") -> DataFrame:
-    """Overwrite the columns named in ``patches`` by match id; the last patch per id wins.
+def patch_matches(fixtures: DataFrame, patches: DataFrame, order: str = "seq", names: str = "names") -> DataFrame:
+    """Overwrite single columns of fixtures by match id, in the order of ``order``.
 
-    ``patches`` holds ``id``, ``order`` and any fixture columns to set (nulls
-    included).  Unknown ids change nothing; other columns stay.
+    ``patches`` holds ``id``, ``order``, any fixture columns, and in ``names`` the list of
+    those that the row sets, nulls included.  Every column ends with the last patch that
+    names it, or stays as it is.  Without a column ``names``, each row sets all the
+    fixture columns that ``patches`` has.  Unknown ids change nothing.
     """
-    named = [c for c in patches.columns if c in FIXTURE_COLUMNS and c != "id"]
-    last = patches.groupBy("id").agg(F.max(F.struct(order, *named)).alias("_p"))
-    joined = fixtures.join(last, on="id", how="left")
-    hit = F.col("_p").isNotNull()
-    return joined.select(
+    given = [c for c in patches.columns if c in FIXTURE_COLUMNS and c != "id"]
+    sparse = names in patches.columns
+
+    def last(c: str) -> Column:
+        patch = F.struct(F.col(order).alias("o"), F.col(c).alias("v"))
+        return F.max(F.when(F.array_contains(names, c), patch) if sparse else patch).alias(f"_new_{c}")
+
+    if not given:
+        return fixtures.select(*FIXTURE_COLUMNS)
+    changes = patches.groupBy("id").agg(*[last(c) for c in given])
+    return fixtures.join(changes, on="id", how="left").select(
         *[
-            F.when(hit, F.col(f"_p.{c}")).otherwise(F.col(c)).alias(c) if c in named else F.col(c)
+            F.when(F.col(f"_new_{c}").isNotNull(), F.col(f"_new_{c}.v")).otherwise(F.col(c)).alias(c)
+            if c in given
+            else F.col(c)
             for c in FIXTURE_COLUMNS
         ]
     )

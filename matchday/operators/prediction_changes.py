@@ -26,7 +26,11 @@ def classify_submissions(submissions: DataFrame, accounts: DataFrame, fixtures:
     ``bad_score`` (a value null or outside 0..20) and ``locked`` (submitted at
     or after kickoff).
     """
-    distinct = submissions.dropDuplicates(["seq"])
+    return check_submissions(submissions.dropDuplicates(["seq"]), accounts, fixtures)
+
+
+def check_submissions(submissions: DataFrame, accounts: DataFrame, fixtures: DataFrame) -> DataFrame:
+    """Every submission, copies included, with ``reason``; works on tables and streams."""
     users = accounts.select(F.col("id").alias("user_id"), F.lit(True).alias("_user"))
     matches = fixtures.select(
         F.col("id").alias("match_id"), F.lit(True).alias("_match"), F.col("kickoff_utc").alias("_kickoff")
@@ -43,7 +47,7 @@ def classify_submissions(submissions: DataFrame, accounts: DataFrame, fixtures:
         .when(F.col("submitted_at") >= F.col("_kickoff"), F.lit("locked"))
     )
     return (
-        distinct.join(users, on="user_id", how="left")
+        submissions.join(users, on="user_id", how="left")
         .join(matches, on="match_id", how="left")
         .withColumn("reason", reason)
         .drop("_user", "_match", "_kickoff")
@@ -57,6 +61,10 @@ def submission_rejects(submissions: DataFrame, accounts: DataFrame, fixtures: Da
     ).select("seq", "user_id", "match_id", "submitted_at", "reason")
 
 
+#: What a submission sets in a prediction.
+SUBMITTED = ("predicted_home", "predicted_away", "submitted_at")
+
+
 def newer_than_stored(submissions: DataFrame, predictions: DataFrame) -> DataFrame:
     """Submissions made after the stored prediction of their user and match, and those without one."""
     stored = predictions.groupBy("user_id", "match_id").agg(F.max("submitted_at").alias("_stored_at"))
@@ -70,7 +78,12 @@ def winning_submissions(admitted: DataFrame) -> DataFrame:
     Rows are dealt out by both keys first; after a join on the match alone Spark
     would group them where they are, a whole match in one task.
     """
-    return admitted.repartition("user_id", "match_id").groupBy("user_id", "match_id").agg(
+    return best_by_pair(admitted.repartition("user_id", "match_id"))
+
+
+def best_by_pair(admitted: DataFrame) -> DataFrame:
+    """The aggregation of :func:`winning_submissions`, which copies of a submission don't change."""
+    return admitted.groupBy("user_id", "match_id").agg(
         F.max(F.struct("submitted_at", "seq", "predicted_home", "predicted_away")).alias("_w"),
         F.min("seq").alias("_first_seq"),
     )
@@ -86,17 +99,26 @@ def merge_winners(predictions: DataFrame, winners: DataFrame) -> DataFrame:
     joined = predictions.join(winners, on=["user_id", "match_id"], how="left")
     hit = F.col("_w").isNotNull()
     updated = joined.select(
-        *[
-            F.when(hit, F.col(f"_w.{c}")).otherwise(F.col(c)).alias(c)
-            if c in ("predicted_home", "predicted_away", "submitted_at")
-            else F.col(c)
-            for c in PREDICTION_COLUMNS
-        ]
+        *[F.when(hit, F.col(f"_w.{c}")).otherwise(F.col(c)).alias(c) if c in SUBMITTED else F.col(c) for c in PREDICTION_COLUMNS]
     )
+    return updated.unionByName(new_predictions(predictions, winners))
+
+
+def changed_predictions(predictions: DataFrame, winners: DataFrame) -> DataFrame:
+    """Only those rows of :func:`merge_winners` that are new or differ from the stored ones."""
+    joined = predictions.join(winners, on=["user_id", "match_id"]).where(
+        ~F.struct(*SUBMITTED).eqNullSafe(F.struct(*[F.col(f"_w.{c}") for c in SUBMITTED]))
+    )
+    updated = joined.select(*[F.col(f"_w.{c}").alias(c) if c in SUBMITTED else F.col(c) for c in PREDICTION_COLUMNS])
+    return updated.unionByName(new_predictions(predictions, winners))
+
+
+def new_predictions(predictions: DataFrame, winners: DataFrame) -> DataFrame:
+    """Winners of pairs without a stored row, with new ids in the order of their first admitted seq."""
     fresh = winners.join(
         predictions.select("user_id", "match_id"), on=["user_id", "match_id"], how="left_anti"
     )
-    added = with_new_ids(fresh, [F.asc("_first_seq")], largest_id(predictions)).select(
+    return with_new_ids(fresh, [F.asc("_first_seq")], largest_id(predictions)).select(
         "id",
         "user_id",
         "match_id",
@@ -105,7 +127,6 @@ def merge_winners(predictions: DataFrame, winners: DataFrame) -> DataFrame:
         F.lit(None).cast("int").alias("points_earned"),
         F.col("_w.submitted_at").alias("submitted_at"),
     )
-    return updated.unionByName(added)
 
 
 @dataclass

@@ -52,6 +52,13 @@ def score_against(predictions: DataFrame, results: DataFrame) -> DataFrame:
     )
 
 
+def point_changes(predictions: DataFrame, results: DataFrame) -> DataFrame:
+    """``(user_id, change)``: what scoring against ``results`` adds to each user's stored points."""
+    due = prediction_points("predicted_home", "predicted_away", "_home", "_away").cast("bigint")
+    change = due - F.coalesce(F.col("points_earned").cast("bigint"), F.lit(0))
+    return predictions.join(results, on="match_id").groupBy("user_id").agg(F.sum(change).alias("change"))
+
+
 def rescore_all(predictions: DataFrame, fixtures: DataFrame) -> DataFrame:
     """Recompute points of every prediction on a finished match with both goals.
 

@@ -102,6 +102,17 @@ def overall_leaderboard(accounts: DataFrame, predictions: DataFrame) -> DataFram
     return rank_players(accounts, total_points(accounts, predictions))
 
 
+def moved_standings(accounts: DataFrame, before: DataFrame, gains: DataFrame) -> DataFrame:
+    """The board ``before`` with each user's ``gain`` added, and the position and points that it had."""
+    old = before.select("user_id", F.col("position").alias("position_before"), F.col("points").alias("points_before"))
+    points = old.join(gains, "user_id", "left").select(
+        "user_id", (F.col("points_before") + F.coalesce("gain", F.lit(0))).alias("points")
+    )
+    return rank_players(accounts, points).join(old, "user_id").select(
+        "user_id", "username", "position", "points", "position_before", "points_before"
+    )
+
+
 def daily_leaderboard(
     accounts: DataFrame, predictions: DataFrame, fixtures: DataFrame, as_of=None
 ) -> DataFrame:

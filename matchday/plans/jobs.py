@@ -20,12 +20,14 @@ from matchday.operators import (
     feed,
     fixture_changes,
     prediction_changes,
+    scoring,
 )
 from matchday.plans.store import Store
 from matchday.schema import FIXTURE_COLUMNS
-from matchday.session import new_run_dir
+from matchday.session import new_run_dir, shared_dir
 from matchday.sources.tables import read_csv_table, write_csv_table, write_snapshot
-from matchday.sources.uploads import read_score_upload
+from matchday.sources.uploads import read_score_upload, read_score_uploads
+from matchday.sources.versions import TableVersions
 
 DEFAULT_LEAGUE = "1"
 DEFAULT_SEASON = "2026"
@@ -56,15 +58,20 @@ def fixtures_as_text(fixtures: DataFrame) -> DataFrame:
     return fixtures.select(*cols)
 
 
-def export_fixtures(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+def export_fixtures(
+    spark: SparkSession, folder: str, path: str | None = None, exports: str | None = None
+) -> DataFrame:
     """Write typed fixtures back as the store's headed CSV and return the written rows.
 
-    The CSV goes to ``path`` (a new folder of the shared folder by default);
-    it is read back as text, so the result is what a reader of the file sees.
+    The CSV goes to ``path`` (a new folder of the shared folder by default) and, once
+    it is complete, takes the place of the last one as the current ``fixtures`` of the
+    :class:`TableVersions` under ``exports``.  It is read back as text, so the result
+    is what a reader of the file sees.
     """
     text = fixtures_as_text(Store(spark, folder).fixtures)
     target = path or new_run_dir(spark, "exports/fixtures")
     write_csv_table(text, target)
+    TableVersions(spark, exports or f"{shared_dir(spark)}/exports/current").switch({"fixtures": target})
     back = read_csv_table(spark, target, text.schema)
     return back.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in FIXTURE_COLUMNS])
 
@@ -128,6 +135,18 @@ def edit_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return fixture_changes.edit_rejects(s.fixtures, s.match_edits)
 
 
+def patch_matches(spark: SparkSession, folder: str, patches: DataFrame) -> DataFrame:
+    """Apply patches that each name their own columns to fixtures; writes the snapshot."""
+    return write_snapshot(fixture_changes.patch_matches(Store(spark, folder).fixtures, patches), "fixtures")
+
+
+def apply_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the points that admin corrections award; writes the awards, then predictions."""
+    s = Store(spark, folder)
+    awards = write_snapshot(fixture_changes.correction_awards(s.fixtures, s.predictions, s.match_edits), "awards")
+    return write_snapshot(scoring.apply_points(s.predictions, awards), "predictions")
+
+
 def finalize_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Set final goals and status from finished edits without scoring; writes fixtures."""
     s = Store(spark, folder)
@@ -173,6 +192,18 @@ def import_uploaded_scores(spark: SparkSession, folder: str, upload: str, import
     return write_snapshot(account_changes.import_scores(Store(spark, folder).users, lines).accounts, "accounts")
 
 
+def import_score_files(spark: SparkSession, folder: str, uploads: str) -> DataFrame:
+    """Import all uploaded score files and report per file what became of its lines.
+
+    ``uploads`` holds one CSV file per upload, in folders ``import_id=<id>``, applied in
+    the order of their ids.  Writes the rejected lines and the next accounts snapshot.
+    """
+    users, lines = Store(spark, folder).users, write_snapshot(read_score_uploads(spark, uploads), "score_lines")
+    write_snapshot(account_changes.import_rejects(lines), "import_rejects")
+    write_snapshot(account_changes.import_scores(users, lines).accounts, "accounts")
+    return account_changes.import_report(users, lines)
+
+
 def import_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Upload lines rejected because their points are not an integer."""
     return account_changes.import_rejects(Store(spark, folder).score_imports)

@@ -218,3 +218,9 @@ def player_dashboard(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """One dashboard row per player: figures, both positions and today's match counts."""
     s = Store(spark, folder)
     return stats.player_dashboard(s.accounts, s.predictions, s.fixtures, as_of)
+
+
+def prediction_reminders(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Whom to remind: players with open matches not yet predicted, and their next deadline."""
+    s = Store(spark, folder)
+    return schedule.prediction_reminders(s.accounts, s.fixtures, s.predictions, as_of)

@@ -3,10 +3,12 @@
 * :func:`stream_live_results` applies landed live-feed responses and scores
   each match once.  The latch lives in the fixtures snapshot, so no state
   store is needed; each batch runs the batch merge from the last snapshot.
-* :func:`stream_predictions` admits and merges prediction submissions.  The
-  winning ``(submitted_at, seq)`` of every user and match pair is kept beside
-  the predictions, so a submission that arrives later but was made earlier
-  never replaces a newer one.
+* :func:`stream_predictions` admits and merges prediction submissions.  Spark's
+  state store keeps the latest submission of every user and match pair and passes
+  on the pairs that a batch touches, so one that arrives later but was made earlier
+  never replaces a newer one, and only changed predictions are written.
+* :func:`stream_live_standings` also adds the points of each batch to the stored
+  totals and publishes the standings, with how far each player has moved.
 * :func:`stream_account_requests` applies sign-ups and deletions.  It remembers
   every request it has applied, so one that is delivered again changes nothing, and
   the next batch starts from the ids and names that the last one left.
@@ -28,16 +30,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.operators import account_changes, feed, fixture_changes, prediction_changes, standings
+from matchday.operators import account_changes, feed, fixture_changes, prediction_changes, scoring, standings
 from matchday.plans.store import Store
 from matchday.schema import ACCOUNT_REQUESTS, FEED_RESPONSES, PREDICTIONS, SUBMISSIONS
 from matchday.session import new_run_dir
-from matchday.streaming.state import BatchSnapshots, file_stream
+from matchday.sources.tables import write_snapshot
+from matchday.streaming.state import BatchSnapshots, file_stream, landed
 
 
-def _run(stream: DataFrame, handle, checkpoint: str) -> None:
+def _run(stream: DataFrame, handle, checkpoint: str, mode: str = "append") -> None:
     query = (
-        stream.writeStream.foreachBatch(handle)
+        stream.writeStream.outputMode(mode)
+        .foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -52,8 +56,13 @@ def run_live_results(
     root: str,
     file_glob: str | None = None,
     files_per_batch: int | None = None,
+    publish: Callable[[BatchSnapshots, int, DataFrame], None] | None = None,
 ) -> BatchSnapshots:
-    """Apply live responses landing in ``landing``; state and checkpoint live under ``root``."""
+    """Apply live responses landing in ``landing``; state and checkpoint live under ``root``.
+
+    ``publish`` gets each batch before it is committed, with every user's ``gain``
+    over the stored points so far.
+    """
     snaps = BatchSnapshots(spark, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -64,19 +73,45 @@ def run_live_results(
         records = snaps.write(batch_id, "records", records)
         fixtures, last = snaps.current(batch_id, "fixtures", lambda: store.fixtures)
         predictions, _ = snaps.current(batch_id, "predictions", lambda: store.predictions)
+        mark = last
         first, newest = records.agg(F.min("response_id"), F.max("response_id")).first()
         if applied is not None and first is not None and first <= last:
             fixtures, predictions, records = store.fixtures, store.predictions, applied.unionByName(records)
+            last = None
         result = fixture_changes.apply_live_results(fixtures, predictions, records)
+        if publish:
+            results = result.latched.where("_home IS NOT NULL AND _away IS NOT NULL")
+            gains = scoring.point_changes(predictions, results).withColumnRenamed("change", "gain")
+            if last is not None:
+                gains = gains.unionByName(snaps.current(batch_id, "gains", lambda: gains)[0])
+            gains = snaps.write(batch_id, "gains", gains.groupBy("user_id").agg(F.sum("gain").alias("gain")))
+            publish(snaps, batch_id, gains)
         snaps.write(batch_id, "predictions", result.predictions)
         snaps.write(batch_id, "fixtures", result.fixtures)
-        snaps.commit(batch_id, max(last or 0, newest or 0))
+        snaps.commit(batch_id, max(mark or 0, newest or 0))
 
     stream = file_stream(spark, landing, FEED_RESPONSES, file_glob, files_per_batch)
     _run(stream, handle, f"{root}/checkpoint")
     return snaps
 
 
+def run_live_standings(
+    spark: SparkSession,
+    store: Store,
+    landing: str,
+    root: str,
+    file_glob: str | None = None,
+    files_per_batch: int | None = None,
+) -> BatchSnapshots:
+    """Apply live responses and publish the full ``standings`` after each batch."""
+    before = write_snapshot(standings.overall_leaderboard(store.accounts, store.predictions), "standings_before")
+
+    def publish(snaps: BatchSnapshots, batch_id: int, gains: DataFrame) -> None:
+        snaps.write(batch_id, "standings", standings.moved_standings(store.accounts, before, gains))
+
+    return run_live_results(spark, store, landing, root, file_glob, files_per_batch, publish)
+
+
 def run_predictions(
     spark: SparkSession,
     store: Store,
@@ -86,44 +121,36 @@ def run_predictions(
     files_per_batch: int | None = None,
 ) -> BatchSnapshots:
     """Admit and merge submissions landing in ``landing``; state and checkpoint under ``root``."""
-    snaps = BatchSnapshots(spark, root)
-    empty_winners = "user_id BIGINT, match_id BIGINT, submitted_at TIMESTAMP, seq BIGINT"
+    snaps = BatchSnapshots(spark, root, {"predictions": lambda: store.predictions})
+    accounts, fixtures = store.accounts.select("id"), store.fixtures.select("id", "kickoff_utc")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        predictions, _ = snaps.current(batch_id, "predictions", lambda: store.predictions)
-        applied, _ = snaps.current(
-            batch_id, "winners", lambda: spark.createDataFrame([], empty_winners)
-        )
-        batch = batch.persist()
-        checked = prediction_changes.classify_submissions(batch, store.accounts, store.fixtures)
-        snaps.write(batch_id, "refused", checked.filter(F.col("reason").isNotNull()).select(
-            "seq", "user_id", "match_id", "submitted_at", "reason"
-        ))
-        candidates = prediction_changes.winning_submissions(checked.filter(F.col("reason").isNull()))
-        # Only winners newer than the pair's winner so far are applied.
-        newer = candidates.join(
-            applied.select("user_id", "match_id", F.struct("submitted_at", "seq").alias("_prev")),
-            on=["user_id", "match_id"],
-            how="left",
-        ).filter(
-            F.col("_prev").isNull()
-            | (F.struct(F.col("_w.submitted_at"), F.col("_w.seq")) > F.col("_prev"))
-        ).drop("_prev")
-        merged = prediction_changes.merge_winners(predictions, newer)
-        snaps.write(batch_id, "predictions", merged)
-        winners = applied.join(newer.select("user_id", "match_id"), on=["user_id", "match_id"], how="left_anti")
-        winners = winners.unionByName(
-            newer.select("user_id", "match_id", F.col("_w.submitted_at").alias("submitted_at"), F.col("_w.seq").alias("seq"))
-        )
-        snaps.write(batch_id, "winners", winners)
+    def checked() -> DataFrame:
+        landing_rows = file_stream(spark, landing, SUBMISSIONS, file_glob, files_per_batch)
+        return prediction_changes.check_submissions(landing_rows, accounts, fixtures)
+
+    def handle(winners: DataFrame, batch_id: int) -> None:
+        winners = snaps.write(batch_id, "winners", winners)
+        stored = snaps.merged("predictions", before=batch_id)
+        snaps.write_changes(batch_id, "predictions", prediction_changes.changed_predictions(stored, winners))
         snaps.commit(batch_id, batch_id)
-        batch.unpersist()
 
-    stream = file_stream(spark, landing, SUBMISSIONS, file_glob, files_per_batch)
-    _run(stream, handle, f"{root}/checkpoint")
+    refused = checked().where("reason IS NOT NULL").select("seq", "user_id", "match_id", "submitted_at", "reason")
+    refusals = (
+        refused.writeStream.format("parquet")
+        .option("checkpointLocation", f"{root}/refused_checkpoint")
+        .trigger(availableNow=True)
+        .start(f"{root}/refused")
+    )
+    _run(prediction_changes.best_by_pair(checked().where("reason IS NULL")), handle, f"{root}/checkpoint", "update")
+    refusals.awaitTermination()
     return snaps
 
 
+def refused_submissions(spark: SparkSession, root: str) -> DataFrame:
+    """Submissions that the stream under ``root`` refused, each once, with the reason."""
+    return spark.read.parquet(f"{root}/refused").dropDuplicates(["seq"])
+
+
 def run_account_requests(
     spark: SparkSession,
     store: Store,
@@ -137,7 +164,7 @@ def run_account_requests(
     Each batch writes its new ``requests``, their ``outcomes`` (refused ones with a
     reason), and what they change in ``accounts`` and ``predictions``.
     """
-    snaps = BatchSnapshots(spark, root)
+    snaps = BatchSnapshots(spark, root, {"accounts": lambda: store.users, "predictions": lambda: store.predictions})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         last = snaps.last_commit(before=batch_id)
@@ -148,14 +175,14 @@ def run_account_requests(
             seen = snaps.history(batch_id, "requests").select("request_id").join(doubtful, "request_id", "left_semi")
             new = new.join(seen, "request_id", "left_anti")
         new = snaps.write(batch_id, "requests", new)
-        users = snaps.merged("accounts", lambda: store.users, before=batch_id)
+        users = snaps.merged("accounts", before=batch_id)
         result = account_changes.apply_account_requests(users, new)
         outcomes = snaps.write(batch_id, "outcomes", result.outcomes)
         added, touched = account_changes.changed_accounts(new, outcomes)
-        snaps.write_changes(batch_id, "accounts", added, touched, lambda: store.users)
+        snaps.write_changes(batch_id, "accounts", added, touched)
         deleted = account_changes.deleted_accounts(outcomes)
         orphaned = store.predictions.join(deleted, "user_id", "left_semi")
-        snaps.write_changes(batch_id, "predictions", store.predictions.limit(0), orphaned, lambda: store.predictions)
+        snaps.write_changes(batch_id, "predictions", store.predictions.limit(0), orphaned)
         newest = new.agg(F.max("request_id")).first()[0]
         snaps.commit(batch_id, max(x for x in (newest, last[1] if last else 0, 0) if x is not None))
 
@@ -211,6 +238,12 @@ def run_leaderboard(
     return snaps
 
 
+def landed_in(spark: SparkSession, folder: str, name: str, kind: str) -> tuple[str, str, str | None]:
+    """Where a stored table lands, a new root for a stream of it, and the files to take."""
+    landing, file_glob = landed(spark, folder, name)
+    return landing, new_run_dir(spark, kind), file_glob
+
+
 def _latest_or(snaps: BatchSnapshots, table: str, untouched: Callable[[], DataFrame]) -> DataFrame:
     """The newest snapshot, or the table as it is when nothing has landed."""
     latest = snaps.latest(table)
@@ -221,16 +254,28 @@ def stream_live_results(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the landed feed responses of ``folder`` through the live-results merge."""
     store = Store(spark, folder)
     snaps = run_live_results(
-        spark, store, folder, new_run_dir(spark, "streams/live_results"), "feed_responses.parquet"
+        spark, store, *landed_in(spark, folder, "feed_responses", "streams/live_results")
     )
     return _latest_or(snaps, "fixtures", lambda: store.fixtures)
 
 
+def stream_live_standings(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the landed feed responses of ``folder`` and rank all players by what they bring."""
+    store = Store(spark, folder)
+    snaps = run_live_standings(spark, store, *landed_in(spark, folder, "feed_responses", "streams/live_standings"))
+
+    def untouched() -> DataFrame:
+        board = standings.overall_leaderboard(store.accounts, store.predictions)
+        return standings.moved_standings(store.accounts, board, spark.createDataFrame([], "user_id BIGINT, gain BIGINT"))
+
+    return _latest_or(snaps, "standings", untouched)
+
+
 def stream_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the submissions of ``folder`` through admission and merge."""
     store = Store(spark, folder)
     snaps = run_predictions(
-        spark, store, folder, new_run_dir(spark, "streams/predictions"), "submissions.parquet"
+        spark, store, *landed_in(spark, folder, "submissions", "streams/predictions")
     )
     return _latest_or(snaps, "predictions", lambda: store.predictions)
 
@@ -239,15 +284,15 @@ def stream_account_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the delivered sign-ups and deletions of ``folder`` into its accounts."""
     store = Store(spark, folder)
     snaps = run_account_requests(
-        spark, store, folder, new_run_dir(spark, "streams/account_requests"), "account_deliveries.parquet"
+        spark, store, *landed_in(spark, folder, "account_deliveries", "streams/account_requests")
     )
-    return snaps.merged("accounts", lambda: store.users)
+    return snaps.latest("accounts")
 
 
 def stream_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the predictions of ``folder`` into a continuously published overall board."""
     store = Store(spark, folder)
     snaps = run_leaderboard(
-        spark, store.accounts, folder, new_run_dir(spark, "streams/leaderboard"), "predictions.parquet"
+        spark, store.accounts, *landed_in(spark, folder, "predictions", "streams/leaderboard")
     )
     return _latest_or(snaps, "board", lambda: standings.overall_leaderboard(store.accounts, store.predictions.limit(0)))

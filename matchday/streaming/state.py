@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from matchday.sources.tables import read_stored
+
 #: Every so many batches, a table kept as changes is written whole.
 WHOLE_EVERY = 20
 
@@ -31,11 +33,16 @@ COMMIT_SCHEMA = T.StructType(
 
 
 class BatchSnapshots:
-    """Snapshots and commits of one stream under ``root``."""
+    """Snapshots and commits of one stream under ``root``.
+
+    ``changing`` names the tables that are kept as changes, each with the table as it
+    was before the stream.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, changing: dict[str, Callable[[], DataFrame]] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.changing = changing or {}
 
     def _commits(self) -> DataFrame:
         try:
@@ -83,23 +90,23 @@ class BatchSnapshots:
             commits = commits.filter(F.col("batch_id") < before)
         return sorted(row.batch_id for row in commits.select("batch_id").distinct().collect())
 
-    def merged(self, table: str, initial: Callable[[], DataFrame], before: int | None = None) -> DataFrame:
+    def merged(self, table: str, before: int | None = None) -> DataFrame:
         """A table kept as changes by ``id``, as all batches (those before ``before``) left it."""
         done = self._batches(before)
         whole = [b for b in done if b % WHOLE_EVERY == WHOLE_EVERY - 1]
-        base = self.table(whole[-1], table) if whole else initial()
+        base = self.table(whole[-1], table) if whole else self.changing[table]()
         later = [self.path(b, f"{table}_changes") for b in done if not whole or b > whole[-1]]
         return lay_over(base, self.spark.read.parquet(*later)) if later else base
 
-    def write_changes(
-        self, batch_id: int, table: str, changed: DataFrame, removed: DataFrame, initial: Callable[[], DataFrame]
-    ) -> None:
+    def write_changes(self, batch_id: int, table: str, changed: DataFrame, removed: DataFrame | None = None) -> None:
         """Write the rows a batch adds or alters and the ``id`` of those it removes."""
-        gone = removed.select("id").join(changed.select("id"), "id", "left_anti").distinct()
-        rows = changed.withColumn("_gone", F.lit(False)).unionByName(gone.withColumn("_gone", F.lit(True)), allowMissingColumns=True)
+        rows = changed.withColumn("_gone", F.lit(False))
+        if removed is not None:
+            gone = removed.select("id").join(changed.select("id"), "id", "left_anti").distinct()
+            rows = rows.unionByName(gone.withColumn("_gone", F.lit(True)), allowMissingColumns=True)
         changes = self.write(batch_id, f"{table}_changes", rows.withColumn("_batch", F.lit(batch_id)))
         if batch_id % WHOLE_EVERY == WHOLE_EVERY - 1:
-            self.write(batch_id, table, lay_over(self.merged(table, initial, before=batch_id), changes))
+            self.write(batch_id, table, lay_over(self.merged(table, before=batch_id), changes))
 
     def history(self, batch_id: int, table: str) -> DataFrame | None:
         """One table of all committed batches before ``batch_id`` together."""
@@ -108,6 +115,9 @@ class BatchSnapshots:
         return self.spark.read.parquet(*paths) if paths else None
 
     def latest(self, table: str) -> DataFrame | None:
+        """A table as the last committed batch left it; None if there is none and nothing to start from."""
+        if table in self.changing:
+            return self.merged(table)
         last = self.last_commit()
         return None if last is None else self.table(last[0], table)
 
@@ -120,6 +130,14 @@ def lay_over(base: DataFrame, changes: DataFrame) -> DataFrame:
     return base.join(last.select("id"), "id", "left_anti").select(*base.columns).unionByName(kept)
 
 
+def landed(spark: SparkSession, folder: str, name: str) -> tuple[str, str | None]:
+    """Where a stored table's files land, and what to take there: the table is one file or a folder of them."""
+    files = read_stored(spark, folder, name).inputFiles()
+    if files and not files[0].endswith(f"/{name}.parquet"):
+        return f"{folder}/{name}.parquet", None
+    return folder, f"{name}.parquet"
+
+
 def file_stream(
     spark: SparkSession,
     folder: str,

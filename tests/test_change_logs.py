@@ -11,7 +11,7 @@ from compare import normalise
 from conftest import data_dir
 from pyspark.sql import functions as F
 
-from matchday.operators import account_changes, feed, fixture_changes, prediction_changes
+from matchday.operators import account_changes, feed, fixture_changes, prediction_changes, scoring
 from matchday.plans.store import Store
 from matchday.schema import (
     ACCOUNT_REQUESTS,
@@ -209,3 +209,12 @@ def test_no_accounts_and_no_requests(spark):
     assert account_changes.apply_account_requests(nobody, none).accounts.count() == 0
     first = spark.createDataFrame([(5, dt.datetime(2026, 5, 1), "signup", None, "ana", None, None)], ACCOUNT_REQUESTS)
     assert [r.id for r in account_changes.apply_account_requests(nobody, first).accounts.collect()] == [1]
+
+
+def test_awards_of_corrections_are_what_edit_matches_writes(store):
+    awards = fixture_changes.correction_awards(store.fixtures, store.predictions, store.match_edits)
+    stored = scoring.apply_points(store.predictions, awards)
+    expected = fixture_changes.edit_matches(store.fixtures, store.predictions, store.match_edits).predictions
+    assert awards.count() > 0
+    assert normalise(stored.collect()) == normalise(expected.collect())
+    assert normalise(scoring.apply_points(stored, awards).collect()) == normalise(expected.collect())

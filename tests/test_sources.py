@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from matchday.operators.fixture_changes import patch_matches
 from matchday.schema import TYPED_FIXTURES
-from matchday.sources.uploads import read_score_upload
+from matchday.sources.uploads import read_score_upload, read_score_uploads
 
 
 def test_upload_keeps_file_order_and_spaces(spark):
@@ -50,3 +50,28 @@ def test_patch_matches_last_patch_wins(spark):
     got = patch_matches(fixtures, patches).select("id", "status", "home_goals", "away_goals", "scores_updated")
     assert normalise(got.collect()) == normalise([(1, "HT", None, None, False), (2, "FT", 1, 0, True)])
     assert patch_matches(fixtures, patches).filter(F.col("id") == 9).count() == 0
+
+
+def test_uploads_have_their_own_column_order(spark):
+    # Made-up files: swapped and extra columns, names alone, an empty points cell, and a header without lines.
+    folder = tempfile.mkdtemp(prefix="uploads-")
+    files = {3: "total_points,username\n4,ana\n,\"ben, jr\"\n", 1: "username\nana\n", 2: "note, username ,total_points\nx, cy,-1\n", 4: "username,total_points\n"}
+    for i, text in files.items():
+        os.makedirs(os.path.join(folder, f"import_id={i}"))
+        with open(os.path.join(folder, f"import_id={i}", "scores.csv"), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    rows = sorted(map(tuple, read_score_uploads(spark, folder).collect()))
+    assert rows == [(1, 1, "ana", None), (2, 1, " cy", "-1"), (3, 1, "ana", "4"), (3, 2, "ben, jr", "")]
+
+
+def test_patches_name_their_own_columns(spark):
+    kick = dt.datetime(2026, 7, 1, 18)
+    fixtures = spark.createDataFrame([(1, "1001", "A", "B", None, None, kick, "Cup", "NS", None, None, False)], TYPED_FIXTURES)
+    patches = spark.createDataFrame(
+        [(1, 1, ["status", "home_goals"], "1H", 1), (1, 2, ["home_goals"], None, None), (1, 3, [], "FT", 9), (None, 4, ["status"], "FT", 0)],
+        "id BIGINT, seq BIGINT, names ARRAY<STRING>, status STRING, home_goals INT",
+    )
+    got = patch_matches(fixtures, patches)
+    assert [(r.status, r.home_goals, r.home_team) for r in got.collect()] == [("1H", None, "A")]
+    split = patches.selectExpr("id", "seq", "explode(names) AS name", "status", "home_goals").selectExpr("*", "array(name) AS names")
+    assert normalise(patch_matches(fixtures, split).collect()) == normalise(got.collect())

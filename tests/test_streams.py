@@ -87,6 +87,7 @@ def test_stream_predictions_equals_batch(spark, store):
         store.predictions, store.submissions, store.accounts, store.fixtures
     )
     assert normalise(snaps.latest("predictions").collect()) == normalise(expected.predictions.collect())
+    assert normalise(jobs.refused_submissions(spark, root).collect()) == normalise(expected.refused.collect())
 
 
 def test_stream_leaderboard_equals_batch(spark, store):
@@ -147,10 +148,10 @@ def test_stream_account_requests_equals_batch(spark, store, monkeypatch, whole_e
         tempfile.mkdtemp(prefix="stream-"),
     )
     expected = account_changes.apply_account_requests(store.users, store.raw("account_deliveries"))
-    assert normalise(snaps.merged("accounts", lambda: store.users).collect()) == normalise(expected.accounts.collect())
+    assert normalise(snaps.latest("accounts").collect()) == normalise(expected.accounts.collect())
     left = store.predictions.join(expected.deleted_ids, "user_id", "left_anti").select(*store.predictions.columns)
     assert left.count() < store.predictions.count()
-    assert normalise(snaps.merged("predictions", lambda: store.predictions).collect()) == normalise(left.collect())
+    assert normalise(snaps.latest("predictions").collect()) == normalise(left.collect())
     refused = account_changes.refused_requests(snaps.history(100, "outcomes"))
     assert normalise(refused.collect()) == normalise(expected.refused.collect())
 
@@ -170,5 +171,22 @@ def test_a_late_first_delivery_is_applied_and_a_repeat_is_not(spark, tmp_path):
     for part in ([request(2, user_id=7)], [request(5, "ben")], [request(2, user_id=7), request(3, "cy")]):
         spark.createDataFrame(part, ACCOUNT_REQUESTS).coalesce(1).write.mode("append").parquet(str(landing))
         snaps = jobs.run_account_requests(spark, small, str(landing), str(tmp_path / "stream"))
-    found = snaps.merged("accounts", lambda: small.users).select("id", "username")
+    found = snaps.latest("accounts").select("id", "username")
     assert sorted(map(tuple, found.collect())) == [(1, "ben"), (2, "cy")]
+
+
+@pytest.mark.parametrize("backwards", [False, True])
+def test_live_standings_equal_a_board_of_the_batch_result(spark, store, backwards):
+    landing, root = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-")
+    source = os.path.join(data_dir(FOLDER), "feed_responses.parquet")
+    files = land(source, "response_id", landing, split_points(spark, source, "response_id", 3), replay=5)
+    snaps = run_in_two_sessions(
+        lambda r: jobs.run_live_standings(spark, store, landing, r, files_per_batch=1), files[:: -1 if backwards else 1], root
+    )
+    scored = fixture_changes.apply_live_results(
+        store.fixtures, store.predictions, feed.parse_feed(feed.live_responses(store.feed_responses))
+    ).predictions
+    before, after = ({r.user_id: r for r in standings.overall_leaderboard(store.accounts, p).collect()} for p in (store.predictions, scored))
+    expected = [(i, r.username, r.position, r.points, before[i].position, before[i].points) for i, r in after.items()]
+    assert normalise(snaps.latest("standings").collect()) == normalise(expected)
+    assert any(r[3] != r[5] for r in expected)
