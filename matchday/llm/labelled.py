@@ -6,6 +6,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Bytes of training text turned into features at once, on the driver.
+TRAINING_BYTES = 500_000
+
 
 def fold(column: str, folds: int) -> Column:
     """A document's fold: the CRC-32 of its id as text (null as empty), modulo ``folds``."""

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from matchday.llm.labelled import fetched, sampled
+from matchday.llm.labelled import TRAINING_BYTES, fetched, sampled
 from matchday.llm.ragged import text_slices
 from matchday.llm.text_features import distinct_words, hashed, row_bounds, structure
 
@@ -137,7 +137,7 @@ def train_quality(
     rows = docs.select(id_col, *columns).join(chosen, id_col).withColumn("_place", F.xxhash64(id_col, "_text")).drop(id_col)
     places, values, counts, statistics, known_labels = [], [], [], [], []
     for batch in fetched(rows, "_place"):
-        for part in text_slices(batch, "_text", SLICE_BYTES):
+        for part in text_slices(batch, "_text", TRAINING_BYTES):
             words, form = measured(part.column("_text"), _metadata(part, [f"_m{i}" for i in range(len(metadata))]))
             places.append(words.place)
             values.append(words.value)

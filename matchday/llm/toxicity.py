@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from matchday.llm.labelled import fetched, sampled
+from matchday.llm.labelled import TRAINING_BYTES, fetched, sampled
 from matchday.llm.ragged import text_slices
 from matchday.llm.text_features import distinct_words, hashed, row_bounds
 
@@ -157,7 +157,7 @@ def train_toxicity(docs: DataFrame, confirmed: DataFrame, prior: float, most: in
     rows = docs.select(id_col, text_col).join(F.broadcast(chosen), id_col).select(F.col(text_col).alias("text"), "toxic", F.xxhash64(id_col, text_col).alias("place"))
     groups: tuple[list[np.ndarray], list[np.ndarray]] = ([], [])
     for batch in fetched(rows, "place"):
-        for part in text_slices(batch, "text", SLICE_BYTES):
+        for part in text_slices(batch, "text", TRAINING_BYTES):
             features, bounds = word_beginnings(part.column("text"))
             for i, toxic_text in enumerate(part.column("toxic").to_pylist()):
                 groups[toxic_text].append(features[bounds[i] : bounds[i + 1]])
