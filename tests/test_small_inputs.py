@@ -152,7 +152,5 @@ def test_apply_points_changes_named_predictions_only(spark):
 def test_only_an_account_that_exists_is_protected(spark):
     users = spark.createDataFrame([(3, "ben", None, False, 0, T0)], TYPED_ACCOUNTS)
     requests = [(1, T0, "delete", 4, None, None, None), (2, T0, "signup", None, "admin", "h", True), (3, T0, "delete", 4, None, None, None)]
-    result = account_changes.apply_account_requests(
-        users, spark.createDataFrame(requests, ACCOUNT_REQUESTS), spark.createDataFrame([], PREDICTIONS)
-    )
+    result = account_changes.apply_account_requests(users, spark.createDataFrame(requests, ACCOUNT_REQUESTS))
     assert {r.request_id: r.reason for r in result.refused.collect()} == {1: "unknown_user", 3: "protected"}
