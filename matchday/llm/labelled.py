@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Bytes of training text turned into features at once, on the driver.
+#: Bytes of training text turned into features at once.
 TRAINING_BYTES = 500_000
 
 
@@ -18,8 +17,3 @@ def fold(column: str, folds: int) -> Column:
 def sampled(rows: DataFrame, column: str, most: int) -> DataFrame:
     """At most ``most`` rows, chosen by a hash of ``column`` and so the same ones each time."""
     return rows.orderBy(F.xxhash64(column), column).limit(most)
-
-
-def fetched(rows: DataFrame, order: str) -> list[pa.RecordBatch]:
-    """A bounded sample on the driver, in a fixed order."""
-    return rows.toArrow().sort_by(order).to_batches()

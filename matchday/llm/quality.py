@@ -14,12 +14,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from matchday.llm.labelled import TRAINING_BYTES, fetched, sampled
-from matchday.llm.ragged import text_slices
+from matchday.llm.labelled import TRAINING_BYTES, sampled
+from matchday.llm.ragged import run_starts, text_slices
 from matchday.llm.text_features import distinct_words, hashed, row_bounds, structure
 
 #: Bits of the table of words, dimensions of an input's vector, and bands of each statistic.
@@ -74,7 +75,7 @@ def measured(texts: pa.Array, metadata: np.ndarray) -> tuple[Inputs, np.ndarray]
     """The hashed words of each text, scaled to length 1, and its statistics with the metadata."""
     words = distinct_words(texts)
     size = np.sqrt(np.bincount(words.row, words.count.astype(float) ** 2, len(texts)))
-    inputs = Inputs(hashed(words.head, BITS), words.count / size[words.row], row_bounds(words.row, len(texts)))
+    inputs = Inputs(hashed(words.word, BITS), words.count / size[words.row], row_bounds(words.row, len(texts)))
     return inputs, np.column_stack([structure(texts, words), metadata])
 
 
@@ -135,21 +136,26 @@ def train_quality(
     chosen = F.broadcast(sampled(known, id_col, most))
     columns = [F.col(text_col).alias("_text"), *(F.col(c).cast("double").alias(f"_m{i}") for i, c in enumerate(metadata))]
     rows = docs.select(id_col, *columns).join(chosen, id_col).withColumn("_place", F.xxhash64(id_col, "_text")).drop(id_col)
-    places, values, counts, statistics, known_labels = [], [], [], [], []
-    for batch in fetched(rows, "_place"):
-        for part in text_slices(batch, "_text", TRAINING_BYTES):
-            words, form = measured(part.column("_text"), _metadata(part, [f"_m{i}" for i in range(len(metadata))]))
-            places.append(words.place)
-            values.append(words.value)
-            counts.append(np.diff(words.bounds))
-            statistics.append(form)
-            known_labels.append(part.column("_label").to_numpy())
-    if not counts:
+    names = [f"_m{i}" for i in range(len(metadata))]
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "_text", TRAINING_BYTES):
+                words, form = measured(part.column("_text"), _metadata(part, names))
+                bounds = pa.array(words.bounds, pa.int32())
+                statistics = pa.ListArray.from_arrays(pa.array(np.arange(len(form) + 1) * form.shape[1], pa.int32()), pa.array(form.ravel()))
+                lists = [pa.ListArray.from_arrays(bounds, pa.array(a)) for a in (words.place, words.value)]
+                yield pa.RecordBatch.from_arrays([part.column("_place"), part.column("_label"), *lists, statistics], ["_place", "_label", "place", "value", "form"])
+
+    # Words are hashed where the texts are, so the driver holds no text, however long.
+    found = rows.mapInArrow(measure, "_place long, _label double, place array<int>, value array<double>, form array<double>").toArrow()
+    found = found.sort_by("_place").combine_chunks()
+    if not len(found):
         words, form = measured(pa.array([], pa.string()), np.zeros((0, len(metadata))))
         return fit_factorisation_machine(words, form, np.zeros(0), metadata)
-    bounds = np.concatenate([[0], np.cumsum(np.concatenate(counts))])
-    words = Inputs(np.concatenate(places), np.concatenate(values), bounds)
-    return fit_factorisation_machine(words, np.concatenate(statistics), np.concatenate(known_labels), metadata)
+    lengths = pc.list_value_length(found["place"]).to_numpy()
+    place, value, form = (pc.list_flatten(found[c]).to_numpy() for c in ("place", "value", "form"))
+    return fit_factorisation_machine(Inputs(place, value, run_starts(lengths)), form.reshape(len(found), -1), found["_label"].to_numpy(), metadata)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:

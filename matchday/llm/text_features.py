@@ -41,18 +41,39 @@ class Words:
 
     row: np.ndarray  #: index of the text
     head: np.ndarray  #: first eight bytes, lower case, as a number
+    word: np.ndarray  #: a 64-bit hash of all bytes, lower case
     length: np.ndarray  #: bytes
     count: np.ndarray  #: times it occurs in the text
     total: np.ndarray  #: words of each text, repeated ones counted
 
 
+def wide_characters(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Byte offsets of marks and spaces beyond ASCII, and starts of characters of scripts without spaces.
+
+    The first are Latin-1 signs, general and Chinese punctuation; the second are Thai,
+    Lao, kana and Chinese characters, of three bytes each.
+    """
+    lead = np.flatnonzero((raw[:-1] == 0xC2) | ((raw[:-1] >= 0xE0) & (raw[:-1] <= 0xE9)))
+    first, second = raw[lead], raw[lead + 1]
+    two = lead[first == 0xC2]
+    three = lead[((first == 0xE2) & (second <= 0x81)) | ((first == 0xE3) & (second == 0x80))]
+    alone = lead[((first == 0xE0) & (second >= 0xB8) & (second <= 0xBB)) | ((first >= 0xE3) & ((first > 0xE3) | (second > 0x80)))]
+    return np.concatenate([two, two + 1, three, three + 1, three + 2]), alone
+
+
 def word_runs(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each run of letters and digits starts and ends; none crosses the end of a text."""
+    """Where each run of letters and digits starts and ends; none crosses the end of a text.
+
+    In scripts without spaces each character is a word.
+    """
     inside = np.zeros(len(raw) + 1, np.int8)
     inside[:-1] = np.frombuffer(raw.tobytes().translate(IN_WORD), np.int8)
+    marks, alone = wide_characters(raw)
+    inside[marks] = 0
     edge = np.diff(inside, prepend=0)
     # A word that ends where the next text begins is two words.
-    border = bounds[1:-1][(bounds[1:-1] > 0) & (bounds[1:-1] < len(raw))]
+    border = np.concatenate([bounds[1:-1], alone, alone + 3]) if len(alone) else bounds[1:-1]
+    border = border[(border > 0) & (border < len(raw))]
     starts = np.union1d(np.flatnonzero(edge == 1), border[inside[border] == 1])
     return starts, np.union1d(np.flatnonzero(edge == -1), border[inside[border - 1] == 1])
 
@@ -68,21 +89,36 @@ def word_sequence(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.searchsorted(bounds, starts, "right") - 1, (sums[ends] - sums[starts]) * inverse[starts] * _MIX
 
 
+def word_hashes(lower: bytes, starts: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first eight bytes of each word as a number, and a hash of all its bytes, read eight at a time."""
+    eights = np.ndarray((len(lower) + 1,), "<u8", np.frombuffer(lower + bytes(8), np.uint8), strides=(1,))
+
+    def read(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        unused = np.uint64(64) - np.minimum(left, 8).astype(np.uint64) * np.uint64(8)
+        return eights[at] & (np.uint64(0xFFFFFFFFFFFFFFFF) >> unused)
+
+    head = read(starts, length)
+    word = (head + length.astype(np.uint64) * _MIX) * _MIX
+    word = (word ^ (word >> np.uint64(31))) * _MIX
+    done, longer = 8, np.flatnonzero(length > 8)
+    while len(longer):
+        mixed = (word[longer] ^ read(starts[longer] + done, length[longer] - done)) * _MIX
+        word[longer] = (mixed ^ (mixed >> np.uint64(31))) * _MIX
+        done += 8
+        longer = longer[length[longer] > done]
+    return head, word
+
+
 def distinct_words(texts: pa.Array) -> Words:
-    """Distinct runs of letters and digits of each whole text (null as empty)."""
+    """Distinct words of each whole text (null as empty), told apart by all their bytes."""
     raw, bounds = text_bytes(texts)
     starts, ends = word_runs(raw, bounds)
     length = ends - starts
-    padded = np.frombuffer(raw.tobytes().translate(LOWER) + bytes(8), np.uint8)
-    head = np.ndarray((len(raw) + 1,), "<u8", padded, strides=(1,))[starts].astype(np.uint64)
-    short = np.minimum(length, 8).astype(np.uint64)
-    head &= np.uint64(0xFFFFFFFFFFFFFFFF) >> (np.uint64(64) - short * np.uint64(8))
+    head, word = word_hashes(raw.tobytes().translate(LOWER), starts, length)
     row = np.searchsorted(bounds, starts, "right") - 1
-    same = (head + length.astype(np.uint64) * _MIX) * _MIX
-    same = (same ^ (same >> np.uint64(31))) * _MIX
-    key = (row.astype(np.uint64) << np.uint64(40)) | (same >> np.uint64(24))
+    key = (row.astype(np.uint64) << np.uint64(40)) | (word >> np.uint64(24))
     _, first, count = np.unique(key, return_index=True, return_counts=True)
-    return Words(row[first], head[first], length[first], count, np.bincount(row, minlength=len(texts)))
+    return Words(row[first], head[first], word[first], length[first], count, np.bincount(row, minlength=len(texts)))
 
 
 #: Counted bytes of a text: capitals, digits, brackets and bars, other marks, line feeds, bytes beyond ASCII.

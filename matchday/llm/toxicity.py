@@ -1,10 +1,14 @@
 """Toxicity from confirmed examples and unlabelled text.
 
 Only some toxic documents are confirmed as such, and nothing is known of the
-rest. A linear model over word beginnings is trained by the non-negative
+rest. A linear model over words and their beginnings is trained by the non-negative
 positive-unlabelled risk: unlabelled text counts as clean, minus the share of
 it that the class prior says is toxic, and where that difference turns negative
 the step goes back instead of on.
+
+Every text of the corpus serves as unlabelled text. Its words are counted across the
+cluster, and each slice of it trains weights of its own; their mean, by the number of
+texts, is the model. So neither the driver nor a task holds more than one slice.
 """
 
 from __future__ import annotations
@@ -18,14 +22,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from matchday.llm.labelled import TRAINING_BYTES, fetched, sampled
+from matchday.llm.labelled import TRAINING_BYTES, sampled
 from matchday.llm.ragged import text_slices
 from matchday.llm.text_features import distinct_words, hashed, row_bounds
 
 #: Bits of the table of weights.
 BITS = 18
-#: Bytes of a word's beginning that make a feature each; the last takes up to eight with the length.
-BEGINNINGS = (4, 5, 6, 8)
+#: Bytes of a word's beginning that make a feature each; the whole word makes one more.
+BEGINNINGS = (4, 5, 6)
+#: Unlabelled texts that weights are trained on together.
+SLICE_TEXTS = 8000
 SLICE_BYTES = 4_000_000
 _MULTIPLIERS = [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93]
 
@@ -33,14 +39,8 @@ _MULTIPLIERS = [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6
 def word_beginnings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Features of each text's distinct words, one row a word, and the offsets between texts."""
     words = distinct_words(texts)
-    columns = []
-    for place, size in enumerate(BEGINNINGS):
-        kept = np.uint64((1 << 8 * size) - 1)
-        key = (words.head & kept) ^ np.uint64((place + 1) * 0x1E8FEB86659FD93)
-        if size == BEGINNINGS[-1]:
-            key += words.length.astype(np.uint64) << np.uint64(56)
-        columns.append(hashed(key, BITS))
-    return np.column_stack(columns), row_bounds(words.row, len(texts))
+    keys = [(words.head & np.uint64((1 << 8 * size) - 1)) ^ np.uint64(size * 0x1E8FEB86659FD93) for size in BEGINNINGS]
+    return np.column_stack([hashed(key, BITS) for key in [*keys, words.word]]), row_bounds(words.row, len(texts))
 
 
 @dataclass
@@ -84,13 +84,12 @@ def without_copies(texts: list[np.ndarray], usual: np.ndarray) -> list[np.ndarra
     return kept
 
 
-def telling_features(toxic: list[np.ndarray], unlabelled: list[np.ndarray], most: int = 1000) -> np.ndarray:
-    """The ``most`` features whose greater share among toxic than among unlabelled texts is least like chance.
+def telling_features(toxic: list[np.ndarray], usual: np.ndarray, most: int = 1000) -> np.ndarray:
+    """The ``most`` features whose greater share among toxic than among all texts (``usual``) is least like chance.
 
     They are ranked by the likelihood ratio of the two shares. All others keep the
     weight 0, so the many harmless words of a long text add nothing.
     """
-    usual = (texts_with(unlabelled) + 1) / (len(unlabelled) + 2)
     share = np.clip(texts_with(toxic) / len(toxic), 1e-9, 1 - 1e-9)
     ratio = 2 * len(toxic) * (share * np.log(share / usual) + (1 - share) * np.log((1 - share) / (1 - usual)))
     ratio[(share < 2 * usual) | (ratio < 15)] = 0
@@ -98,70 +97,133 @@ def telling_features(toxic: list[np.ndarray], unlabelled: list[np.ndarray], most
     return best[ratio[best] > 0]
 
 
-def fit_non_negative(
-    toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 400, rate: float = 0.05, decay: float = 1e-4
-) -> ToxicityModel:
-    """Minimise the non-negative positive-unlabelled risk with the logistic loss by Adam.
-
-    Each text is an array of feature rows as ``word_beginnings`` gives them, and
-    ``prior`` is the share of toxic texts among the unlabelled ones. Without
-    toxic texts every text gets the prior.
-    """
-    model = ToxicityModel(np.zeros(1 << BITS), float(np.log(prior / (1 - prior))))
-    if not toxic or not unlabelled:
-        return model
-    toxic = without_copies(toxic, texts_with(unlabelled) / len(unlabelled))
-    chosen = telling_features(toxic, unlabelled)
+def chosen_counts(texts: list[np.ndarray], chosen: np.ndarray) -> np.ndarray:
+    """How many words of each text have each chosen feature, and a 1 for the bias."""
     place = np.full(1 << BITS, len(chosen))
     place[chosen] = np.arange(len(chosen))
+    table = np.ones((len(texts), len(chosen) + 1), np.float32)
+    for row, text in enumerate(texts):
+        table[row, :-1] = np.bincount(place[text].ravel(), minlength=len(chosen) + 1)[:-1]
+    return table
+
+
+def risk(strong: np.ndarray, rest: np.ndarray, prior: float) -> tuple[float, float]:
+    """The two parts of the risk at the log-odds of toxic and of unlabelled texts.
+
+    The first is the cost of toxic texts taken for clean. The second is what unlabelled
+    texts cost as clean ones, less what the toxic ones among them would; on few texts it
+    can fall below 0, which no true risk does.
+    """
+    return prior * float(np.logaddexp(0, -strong).mean()), float(np.logaddexp(0, rest).mean() - prior * np.logaddexp(0, strong).mean())
 
-    def counts(texts: list[np.ndarray]) -> np.ndarray:
-        """How many words of each text have each chosen feature, and a 1 for the bias."""
-        width = len(chosen) + 1
-        table = np.ones((len(texts), width), np.float32)
-        for row, text in enumerate(texts):
-            table[row, :-1] = np.bincount(place[text].ravel(), minlength=width)[:-1]
-        return table
-
-    known, other = counts(toxic), counts(unlabelled)
-    weights = np.zeros(len(chosen) + 1, np.float32)
-    weights[-1] = model.bias
+
+def risk_step(weights: np.ndarray, toxic: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
+    """The gradient of the whole risk, or away from its second part alone where that is negative."""
+    strong, rest = toxic @ weights, unlabelled @ weights
+    taken = sigmoid(strong)
+    false_alarms = unlabelled.T @ sigmoid(rest) / len(unlabelled) - prior * (toxic.T @ taken) / len(toxic)
+    if risk(strong, rest, prior)[1] < 0:
+        return -false_alarms
+    return prior * (toxic.T @ (taken - 1)) / len(toxic) + false_alarms
+
+
+def fit_non_negative(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 400, rate: float = 0.05, decay: float = 1e-4) -> np.ndarray:
+    """Weights that minimise the non-negative risk with the logistic loss, found by Adam.
+
+    Each text is a row of ``chosen_counts``, and ``prior`` is the share of toxic
+    texts among the unlabelled ones.
+    """
+    weights = np.zeros(toxic.shape[1], np.float32)
+    weights[-1] = np.log(prior / (1 - prior))
     moment, spread = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
-        strong, rest = known @ weights, other @ weights
-        toward = known.T @ (sigmoid(strong) - 1) / len(known)
-        hidden = known.T @ sigmoid(strong) / len(known)
-        clean = other.T @ sigmoid(rest) / len(other)
-        if np.logaddexp(0, rest).mean() >= prior * np.logaddexp(0, strong).mean():
-            gradient = prior * toward + clean - prior * hidden
-        else:
-            gradient = prior * hidden - clean
+        gradient = risk_step(weights, toxic, unlabelled, prior)
         gradient[:-1] += decay * weights[:-1]
         moment += 0.1 * (gradient - moment)
         spread += 0.01 * (gradient**2 - spread)
         weights -= rate * (moment / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
-    model.weights[chosen], model.bias = weights[:-1], float(weights[-1])
-    return model
+    return weights
 
 
-def train_toxicity(docs: DataFrame, confirmed: DataFrame, prior: float, most: int = 8000, id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
-    """Train from the texts of ``confirmed`` toxic ids and from unlabelled ones.
+def shares_of_texts(docs: DataFrame, text_col: str) -> np.ndarray:
+    """In what share of all texts each feature occurs, a little above 0 and below 1.
 
-    At most ``most`` texts of each kind are used, chosen by a hash of their ids;
-    their features are gathered on the driver.
+    Each task sends one count a feature, so the table has at most 2 ** ``BITS`` rows.
     """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, found = 0, np.zeros(1 << BITS, np.int64)
+        for batch in batches:
+            for part in text_slices(batch, text_col, SLICE_BYTES):
+                features, bounds = word_beginnings(part.column(text_col))
+                row = np.repeat(np.arange(part.num_rows), np.diff(bounds))[:, None]
+                found += np.bincount(np.unique((row << BITS) | features) & ((1 << BITS) - 1), minlength=1 << BITS)
+                texts += part.num_rows
+        used = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(used, -1)), pa.array(np.append(found[used], texts))], ["feature", "n"])
+
+    counts = docs.select(text_col).mapInArrow(count, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n")).toArrow()
+    feature, n = (counts[c].to_numpy() for c in ("feature", "n"))
+    usual = np.ones(1 << BITS)
+    usual[feature[feature >= 0]] += n[feature >= 0]
+    return usual / (n[feature < 0].sum() + 2)
+
+
+def toxic_examples(docs: DataFrame, confirmed: DataFrame, most: int, id_col: str, text_col: str) -> list[np.ndarray]:
+    """Feature rows of at most ``most`` confirmed toxic texts, made where the texts are and in a fixed order."""
     ids = docs.select(id_col).distinct()
-    toxic = sampled(confirmed.select(id_col).dropna().distinct().join(ids, id_col, "left_semi"), id_col, most)
-    other = sampled(ids.dropna().join(confirmed.select(id_col), id_col, "left_anti"), id_col, most)
-    chosen = toxic.withColumn("toxic", F.lit(True)).unionByName(other.withColumn("toxic", F.lit(False)))
-    rows = docs.select(id_col, text_col).join(F.broadcast(chosen), id_col).select(F.col(text_col).alias("text"), "toxic", F.xxhash64(id_col, text_col).alias("place"))
-    groups: tuple[list[np.ndarray], list[np.ndarray]] = ([], [])
-    for batch in fetched(rows, "place"):
-        for part in text_slices(batch, "text", TRAINING_BYTES):
-            features, bounds = word_beginnings(part.column("text"))
-            for i, toxic_text in enumerate(part.column("toxic").to_pylist()):
-                groups[toxic_text].append(features[bounds[i] : bounds[i + 1]])
-    return fit_non_negative(groups[True], groups[False], prior)
+    chosen = sampled(confirmed.select(id_col).dropna().distinct().join(ids, id_col, "left_semi"), id_col, most)
+    rows = docs.select(id_col, text_col).join(F.broadcast(chosen), id_col).select(F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("place"))
+
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "text", TRAINING_BYTES):
+                found, bounds = word_beginnings(part.column("text"))
+                lists = pa.ListArray.from_arrays(pa.array(bounds * found.shape[1], pa.int32()), pa.array(found.ravel()))
+                yield pa.RecordBatch.from_arrays([part.column("place"), lists], ["place", "features"])
+
+    found = rows.mapInArrow(features, "place long, features array<int>").toArrow().sort_by("place")
+    return [text.values.to_numpy().reshape(-1, len(BEGINNINGS) + 1) for text in found["features"]]
+
+
+def train_toxicity(docs: DataFrame, confirmed: DataFrame, prior: float, most: int = 8000, id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
+    """Train from the texts of ``confirmed`` toxic ids and, as unlabelled ones, all texts of ``docs``.
+
+    At most ``most`` confirmed texts are used, chosen by a hash of their ids. Without
+    any, every text gets the ``prior``, which is the share of toxic texts in ``docs``.
+    """
+    model = ToxicityModel(np.zeros(1 << BITS), float(np.log(prior / (1 - prior))))
+    toxic = toxic_examples(docs, confirmed, most, id_col, text_col)
+    if not toxic:
+        return model
+    usual = shares_of_texts(docs, text_col)
+    # Copies stand among all texts as well, so only the choice of features leaves them out.
+    chosen = telling_features(without_copies(toxic, usual), usual)
+    shared = docs.sparkSession.sparkContext.broadcast((chosen, chosen_counts(toxic, chosen)))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chosen, known = shared.value
+        waiting: list[np.ndarray] = []
+
+        def trained() -> pa.RecordBatch:
+            weights = fit_non_negative(known, np.concatenate(waiting), prior).astype(float)
+            texts = sum(map(len, waiting))
+            waiting.clear()
+            return pa.RecordBatch.from_arrays([pa.array(np.arange(len(weights))), pa.array(weights * texts), pa.array([texts] * len(weights))], ["place", "weight", "texts"])
+
+        for batch in batches:
+            for part in text_slices(batch, text_col, SLICE_BYTES):
+                features, bounds = word_beginnings(part.column(text_col))
+                waiting.append(chosen_counts([features[i:j] for i, j in zip(bounds[:-1], bounds[1:], strict=True)], chosen))
+                if sum(map(len, waiting)) >= SLICE_TEXTS:
+                    yield trained()
+        if waiting:
+            yield trained()
+
+    slices = docs.select(text_col).mapInArrow(fit, "place long, weight double, texts long")
+    mean = slices.groupBy("place").agg((F.sum("weight") / F.sum("texts")).alias("weight")).toArrow().sort_by("place")["weight"].to_numpy()
+    model.weights[chosen], model.bias = mean[:-1], float(mean[-1])
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
