@@ -13,6 +13,7 @@ texts, is the model. So neither the driver nor a task holds more than one slice.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -152,12 +153,15 @@ def shares_of_texts(docs: DataFrame, text_col: str) -> np.ndarray:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts, found = 0, np.zeros(1 << BITS, np.int64)
+        texts, found, last = 0, np.zeros(1 << BITS, np.int64), np.zeros(1 << BITS, np.int64)
         for batch in batches:
             for part in text_slices(batch, text_col, SLICE_BYTES):
                 features, bounds = word_beginnings(part.column(text_col))
-                row = np.repeat(np.arange(part.num_rows), np.diff(bounds))[:, None]
-                found += np.bincount(np.unique((row << BITS) | features) & ((1 << BITS) - 1), minlength=1 << BITS)
+                for start, end in itertools.pairwise(bounds):
+                    text = features[start:end].ravel()
+                    place = np.arange(len(text))
+                    last[text] = place
+                    found[text[last[text] == place]] += 1  # each feature once, where it stands last
                 texts += part.num_rows
         used = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(used, -1)), pa.array(np.append(found[used], texts))], ["feature", "n"])
@@ -214,7 +218,7 @@ def train_toxicity(docs: DataFrame, confirmed: DataFrame, prior: float, most: in
         for batch in batches:
             for part in text_slices(batch, text_col, SLICE_BYTES):
                 features, bounds = word_beginnings(part.column(text_col))
-                waiting.append(chosen_counts([features[i:j] for i, j in zip(bounds[:-1], bounds[1:], strict=True)], chosen))
+                waiting.append(chosen_counts([features[i:j] for i, j in itertools.pairwise(bounds)], chosen))
                 if sum(map(len, waiting)) >= SLICE_TEXTS:
                     yield trained()
         if waiting:
