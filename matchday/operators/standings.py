@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from matchday.functions.labels import medal
 from matchday.functions.parsing import is_true_text
-from matchday.functions.scoring import prediction_points
-from matchday.operators.ordering import number_rows
+from matchday.functions.scoring import is_finished, prediction_points
+from matchday.operators.ordering import number_rows, ordered_measures
 from matchday.operators.scoring import scorable_results
 
 DEFAULT_AS_OF = "2026-07-10 12:00:00"
@@ -211,3 +211,62 @@ def rescore_impact(accounts: DataFrame, predictions: DataFrame, fixtures: DataFr
             "change",
         )
     )
+
+
+def reachable_points(accounts: DataFrame, fixtures: DataFrame, predictions: DataFrame) -> DataFrame:
+    """``(user_id, min_points, max_points)`` of every player with the predictions saved so far.
+
+    A prediction on a fixture that is not finished is pending: it brings 0 to 2 points,
+    or none without both predicted values, whatever points are stored on it.
+    """
+    state = fixtures.select(F.col("id").alias("match_id"), (~F.coalesce(is_finished("status"), F.lit(False))).alias("_open"))
+    complete = F.col("predicted_home").isNotNull() & F.col("predicted_away").isNotNull()
+    pending = F.coalesce("_open", F.lit(False))
+    sums = (
+        predictions.join(state, on="match_id", how="left")
+        .groupBy("user_id")
+        .agg(
+            F.sum(F.when(~pending, F.col("points_earned"))).alias("earned"),
+            F.sum(F.when(pending & complete, 2).otherwise(0)).alias("ahead"),
+        )
+    )
+    least = F.coalesce(F.col("imported_points").cast("bigint"), F.lit(0)) + F.coalesce("earned", F.lit(0))
+    return (
+        accounts.filter(~is_true_text("is_admin"))
+        .select(F.col("id").alias("user_id"), "imported_points")
+        .join(sums, on="user_id", how="left")
+        .select("user_id", least.alias("min_points"), (least + F.coalesce("ahead", F.lit(0))).alias("max_points"))
+    )
+
+
+def reachable_positions(accounts: DataFrame, fixtures: DataFrame, predictions: DataFrame) -> DataFrame:
+    """The best and worst final position open to each player.
+
+    At best a player ends on ``max_points`` and all others on their ``min_points``, at worst
+    the other way round. Both totals of all players stand in one order, and running counts
+    in it say how many of the other kind are ahead, so players are never compared in pairs.
+    """
+    points = reachable_points(accounts, fixtures, predictions)
+    # Of one player's equal totals the best comes first, so it never counts as behind itself.
+    totals = F.array(
+        F.struct(F.lit(True).alias("best"), F.col("max_points").alias("points")),
+        F.struct(F.lit(False).alias("best"), F.col("min_points").alias("points")),
+    )
+    entries = points.select("user_id", F.inline(totals))
+    order = [F.desc("points"), F.asc("user_id"), F.desc("best")]
+    counts = {"_best": F.col("best").cast("int"), "_least": (~F.col("best")).cast("int")}
+    places = (
+        ordered_measures(entries, order, running=counts)
+        .groupBy("user_id")
+        .agg(
+            F.max(F.when(~F.col("best"), F.col("points"))).alias("min_points"),
+            F.max(F.when(F.col("best"), F.col("points"))).alias("max_points"),
+            F.max(F.when(F.col("best"), F.col("_least") + 1)).cast("int").alias("best_position"),
+            # The player's own best total is among those counted, in place of the 1 to add.
+            F.max(F.when(~F.col("best"), F.col("_best"))).cast("int").alias("worst_position"),
+        )
+    )
+    names = players(accounts).withColumnRenamed("id", "user_id")
+    return names.join(places, on="user_id").select(
+        "user_id", "username", "min_points", "max_points", "best_position", "worst_position"
+    )

@@ -1,11 +1,11 @@
-"""Bringing the whole contest up to date in one run."""
+"""Jobs that save the contest's tables in place: bringing all up to date, and repairing them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.operators import account_changes, feed, fixture_changes, prediction_changes, scoring, standings
+from matchday.operators import account_changes, feed, fixture_changes, prediction_changes, repairs, scoring, standings
 from matchday.operators.typed import store_accounts, store_fixtures
 from matchday.plans.store import Store
 from matchday.session import new_run_dir, shared_dir
@@ -83,3 +83,33 @@ def contest_refresh(spark: SparkSession, folder: str, saved: str | None = None)
     )
     now = Store(spark, folder, after)
     return standings.overall_leaderboard(now.accounts, now.predictions)
+
+
+def repair_contest(spark: SparkSession, folder: str, saved: str | None = None) -> DataFrame:
+    """Repair the stored tables and return the predictions that are left.
+
+    Fixtures that share a feed id become the one with the lowest id, and their predictions
+    move to it. Predictions of unknown players or on unknown matches go, and so do all but
+    the latest of a player and match. At last every finished match is scored anew.
+
+    ``fixtures`` and ``predictions`` under ``saved`` (a new folder of the shared one by
+    default) are replaced together, with ``replaced_fixtures``, which names the fixture that
+    each removed one became, and ``dropped_predictions`` with the reasons. Tables already
+    saved there are the ones repaired, so a second run changes nothing.
+    """
+    shared_dir(spark)
+    versions = TableVersions(spark, saved or new_run_dir(spark, "contest"))
+    store = Store(spark, folder, versions.current())
+    replaced = repairs.replaced_fixtures(store.fixtures).checkpoint()
+    judged = repairs.judged_predictions(store.predictions, store.accounts, store.fixtures, replaced).checkpoint()
+    gone = replaced.select(F.col("match_id").alias("id"))
+    left = judged.where(F.col("reason").isNull()).drop("reason")
+    after = versions.replace(
+        {
+            "fixtures": store.raw_fixtures.join(gone, "id", "left_anti"),
+            "predictions": scoring.rescore_all(left, store.fixtures.join(gone, "id", "left_anti")),
+            "replaced_fixtures": replaced,
+            "dropped_predictions": judged.where(F.col("reason").isNotNull()),
+        }
+    )
+    return Store(spark, folder, after).predictions

@@ -75,3 +75,9 @@ def rescore_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Per account, how a full rescore would change its total points."""
     s = Store(spark, folder)
     return standings.rescore_impact(s.accounts, s.predictions, s.fixtures)
+
+
+def reachable_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Who can still win: the best and worst final position open to each player."""
+    s = Store(spark, folder)
+    return standings.reachable_positions(s.accounts, s.fixtures, s.predictions)

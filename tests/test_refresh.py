@@ -8,6 +8,7 @@ from compare import normalise
 from conftest import data_dir
 from pyspark.sql import functions as F
 
+from matchday.operators import scoring, stats
 from matchday.plans import refresh
 from matchday.plans.store import Store
 from matchday.schema import FIXTURE_COLUMNS, PREDICTION_COLUMNS, STORED, TYPED_ACCOUNTS
@@ -63,6 +64,26 @@ def test_refresh_equals_all_stages_one_row_at_a_time(spark, tmp_path, folder):
     assert normalise(Store(spark, folder, TableVersions(spark, saved).current()).predictions.collect()) == as_rows(predictions, PREDICTION_COLUMNS)
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_repaired_tables_have_no_faults_left(spark, tmp_path, folder):
+    folder, saved = data_dir(folder), str(tmp_path / "saved")
+    left = refresh.repair_contest(spark, folder, saved)
+    before, version = Store(spark, folder), TableVersions(spark, saved).current()
+    now = Store(spark, folder, version)
+    assert stats.orphan_predictions(now.predictions, now.accounts, now.fixtures).isEmpty()
+    assert stats.duplicate_predictions(now.predictions).isEmpty()
+    assert scoring.scoring_gaps(now.fixtures, now.predictions).isEmpty()
+    dropped, replaced = (spark.read.parquet(version.paths[name]) for name in ("dropped_predictions", "replaced_fixtures"))
+    assert dropped.count() + left.count() == before.predictions.count()
+    assert {r.reason for r in dropped.select("reason").distinct().collect()} <= {"unknown_user", "unknown_match", "saved_again"}
+    assert replaced.count() + now.fixtures.count() == before.fixtures.count()
+    assert now.raw_fixtures.exceptAll(before.raw_fixtures).isEmpty()
+
+    rows = normalise(left.collect())
+    assert normalise(refresh.repair_contest(spark, folder, saved).collect()) == rows
+    assert spark.read.parquet(TableVersions(spark, saved).current().paths["dropped_predictions"]).isEmpty()
+
+
 def test_readers_find_old_or_new_tables_only(spark, tmp_path, monkeypatch):
     versions = TableVersions(spark, str(tmp_path / "saved"))
     assert versions.current().number == 0

@@ -10,7 +10,7 @@ from conftest import data_dir
 
 from matchday.plans import sql
 
-PLAN_MODULES = ("matchday.plans.standings", "matchday.plans.reports", "matchday.plans.jobs")
+PLAN_MODULES = ("matchday.plans.standings", "matchday.plans.reports", "matchday.plans.jobs", "matchday.plans.refresh")
 
 
 def plan(name: str):
