@@ -72,6 +72,9 @@ def token_at(levels: list[dict[str, bytes]], place: int) -> int:
     return value
 
 
+#: Tokens in a stretch by which wanted positions find their segment.
+STRETCH = 1_000_000
+
 LEVELS = "array<struct<codes:binary,more:binary,ranks:binary>>"
 
 
@@ -108,17 +111,22 @@ def write_token_files(
     ordered.mapInArrow(encode, schema).write.parquet(path)
 
 
+def _with_part_starts(segments: DataFrame) -> DataFrame:
+    """Segments with ``part_start``, the ids of all written partitions before theirs."""
+    totals = segments.groupBy("part").agg(F.sum("n_tokens").alias("total"))
+    # One row per written partition, so this window stays small however large the files are.
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = totals.select(F.col("part"), F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("part_start"))
+    return segments.join(F.broadcast(firsts), "part")
+
+
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Every document of a file set: its id, ``start`` (ids of all documents before it), ``n_tokens`` and ``ids``.
 
     ``ids`` are little-endian unsigned 32-bit integers with the end id.
     """
     segments = spark.read.parquet(path)
-    totals = segments.groupBy("part").agg(F.sum("n_tokens").alias("total"))
-    # One row per written partition, so this window stays small however large the files are.
-    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = totals.select(F.col("part"), F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("part_start"))
-    placed = segments.join(F.broadcast(firsts), "part")
+    placed = _with_part_starts(segments)
     kind = segments.schema["doc_ids"].dataType.elementType
     names = ["start", "n_tokens"]
     schema = T.StructType([T.StructField("doc_id", kind), *(T.StructField(n, T.LongType()) for n in names), T.StructField("ids", T.BinaryType())])
@@ -137,3 +145,35 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, schema.names)
 
     return placed.select("first_token", "part_start", "doc_ids", "counts", "levels").mapInArrow(decode, schema)
+
+
+def read_tokens_at(spark: SparkSession, path: str, positions: DataFrame, position_col: str = "position") -> DataFrame:
+    """The single ids at wanted positions of a file set: ``position`` (from 0) and ``token``.
+
+    Each id is read from its segment without decoding any other. Every position gives
+    one row however often it is wanted; null ones and those outside the files give none.
+    """
+    segments = spark.read.parquet(path)
+    first = F.col("part_start") + F.col("first_token")
+    spans = _with_part_starts(segments.select("part", "segment", "first_token", "n_tokens")).select(
+        "part", "segment", first.alias("first"), (first + F.col("n_tokens")).alias("end")
+    )
+    stretches = F.sequence(F.floor(F.col("first") / STRETCH), F.floor((F.col("end") - 1) / STRETCH))
+    wanted = positions.select(F.col(position_col).cast("long").alias("position")).distinct()
+    found = wanted.withColumn("stretch", F.floor(F.col("position") / STRETCH)).join(
+        spans.withColumn("stretch", F.explode(stretches)), "stretch"
+    )
+    # A segment has at most as many distinct positions as ids, so these lists are bounded.
+    inside = found.where("position >= first and position < end").groupBy("part", "segment", "first")
+    reads = inside.agg(F.collect_list("position").alias("positions")).join(segments.select("part", "segment", "levels"), ["part", "segment"])
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1)
+                levels, first = row.column("levels")[0].as_py(), row.column("first")[0].as_py()
+                places = row.column("positions").flatten()
+                tokens = [token_at(levels, place - first) for place in places.to_pylist()]
+                yield pa.RecordBatch.from_arrays([places, pa.array(tokens, pa.int64())], ["position", "token"])
+
+    return reads.select("first", "positions", "levels").mapInArrow(look_up, "position long, token long")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from matchday.llm.byte_tokens import decode_ids, encode_texts, read_ranks
 from matchday.llm.packing import power_of_two_sequences, write_buckets
-from matchday.llm.token_files import decode_levels, encode_levels, read_token_files, token_at, write_token_files
+from matchday.llm.token_files import decode_levels, encode_levels, read_token_files, read_tokens_at, token_at, write_token_files
 from matchday.llm.vocabularies import vocabulary_bytes
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -96,9 +96,21 @@ def test_token_files_keep_the_order_of_documents(docs, words, spark, tmp_path):
         before += len(whole)
 
 
+def test_single_tokens_are_read_from_files(docs, spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("matchday.llm.token_files.STRETCH", 700)
+    path = str(tmp_path / "tokens")
+    write_token_files(docs, vocabulary_bytes("word_bpe_49k.json"), 1, path)
+    whole = np.concatenate([np.frombuffer(r.ids, "<u4") for r in read_token_files(spark, path).orderBy("start").collect()])
+    wanted = [(None, 0), *((i, 0) for i in [-1, 0, 0, len(whole) - 1, len(whole), 10**12, *range(1, len(whole) - 1, 3)])]
+    found = read_tokens_at(spark, path, spark.createDataFrame(wanted, "place long, token int"), "place").collect()
+    assert {r.position: r.token for r in found} == {i: int(whole[i]) for i, _ in wanted if i is not None and 0 <= i < len(whole)}
+    assert len(found) == len({r.position for r in found})
+
+
 def test_empty_tables_stay_empty(docs, spark, tmp_path):
     none, vocabulary, ranks = docs.limit(0), vocabulary_bytes("word_bpe_49k.json"), vocabulary_bytes("byte_bpe_multi_50k.tiktoken")
     assert power_of_two_sequences(none, vocabulary, 2).count() == 0
     assert decode_ids(encode_texts(none, ranks), ranks).count() == 0
     write_token_files(none, vocabulary, 1, str(tmp_path / "none"))
     assert read_token_files(spark, str(tmp_path / "none")).count() == 0
+    assert read_tokens_at(spark, str(tmp_path / "none"), spark.range(3), "id").count() == 0
