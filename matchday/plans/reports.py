@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchday.operators import feed, lookups, schedule, scoring, stats, typed
+from matchday.operators import fair_play, feed, forecasts, lookups, schedule, scoring, stats, typed
 from matchday.plans.store import Store
 
 DEFAULT_FEED_DATE = "2026-07-09"
@@ -112,6 +112,17 @@ def duplicate_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return stats.duplicate_predictions(Store(spark, folder).predictions)
 
 
+def copied_predictions(spark: SparkSession, folder: str, min_same: int = 3, min_share: float = 0.5) -> DataFrame:
+    """Pairs of players whose predictions agree suspiciously often, and who saved them first."""
+    s = Store(spark, folder)
+    return fair_play.copied_predictions(s.accounts, s.predictions, min_same, min_share)
+
+
+def forecast_tips(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """The score to tip for every open match, from team strengths learnt from all results."""
+    return forecasts.forecast_tips(Store(spark, folder).fixtures, as_of)
+
+
 def late_submissions_by_match(spark: SparkSession, folder: str) -> DataFrame:
     """Per match, how many submissions came at or after kickoff."""
     s = Store(spark, folder)
