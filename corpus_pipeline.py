@@ -23,14 +23,21 @@ from matchday.session import new_run_dir
 REPEATED_WORDS = 51
 
 
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """The documents with all further columns under names that no stage uses."""
+    return docs.toDF(*(c if c in ("doc_id", "text", "n_chars") else f"_further{i}" for i, c in enumerate(docs.columns)))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality model rejects."""
-    return score_quality(docs, quality_model(spark, sf_dir), score_col="_score").where(F.col("_score") >= GOOD_FROM).drop("_score")
+    """Drop the documents that the quality model rejects; a missing text is judged as an empty one."""
+    scored = score_quality(_set_aside(docs), quality_model(spark, sf_dir))
+    return scored.where(F.col("score") >= GOOD_FROM).drop("score").toDF(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the toxicity model takes for toxic."""
-    return score_toxicity(docs, toxicity_model(spark, sf_dir), score_col="_score").where(F.col("_score") < TOXIC_FROM).drop("_score")
+    """Drop the documents that the toxicity model takes for toxic; missing and empty texts stay."""
+    scored = score_toxicity(_set_aside(docs), toxicity_model(spark, sf_dir))
+    return scored.where(F.col("score") < TOXIC_FROM).drop("score").toDF(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,20 +47,21 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     key is written with the rows, so that it stays the same however often they are read.
     """
     path = new_run_dir(spark, "corpus/rows")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    _set_aside(docs).withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
     rows = spark.read.parquet(path)
     linked = near_duplicate_texts(rows, id_col="_row").where("n_links > 0").select("_row", "class_id")
     grouped = linked.join(rows.select("_row", "doc_id"), "_row").checkpoint()
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))
     kept = grouped.groupBy("class_id").agg(first.alias("first")).select("first._row")
     others = grouped.select("_row").join(kept, "_row", "left_anti")
-    return rows.join(others, "_row", "left_anti").select(docs.columns)
+    return rows.join(others, "_row", "left_anti").drop("_row").toDF(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every passage of more than 50 words that occurs more than once; a document with nothing left goes."""
-    left = without_repeated_passages(docs, REPEATED_WORDS, words=True).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
-    return left.withColumn("n_chars", F.when(F.col("n_removed") == 0, F.col("n_chars")).otherwise(F.length("text"))).select(docs.columns)
+    named = _set_aside(docs)
+    left = without_repeated_passages(named, REPEATED_WORDS, words=True).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
+    return left.withColumn("n_chars", F.when(F.col("n_removed") == 0, F.col("n_chars")).otherwise(F.length("text"))).select(named.columns).toDF(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,11 +2,13 @@
 
 Every job reads and writes times in UTC, so the session zone is pinned.
 Snapshots and checkpoints go to the folder the cluster names in
-``spark.checkpoint.dir``, or to one under its warehouse where that is unset.
+``spark.checkpoint.dir``. Only a session on one machine may leave that unset; it
+uses a folder under its warehouse.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,6 +44,8 @@ def shared_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/matchday-work"
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
