@@ -99,12 +99,13 @@ def best_of(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids
     return query[place < most], vector[place < most], exact[place < most]
 
 
-def nearest_vectors(rows: DataFrame, queries: Column, most: int = 20, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+def nearest_vectors(rows: DataFrame, queries: Column, most: int = 20, id_col: str = "vec_id", vector_col: str = "embedding", visited: float = VISITED) -> DataFrame:
     """The ``most`` vectors with the largest inner product for each row where ``queries`` holds.
 
     Returns ``query_id``, ``rank`` from 1, the id and ``score`` in double precision, ties to
     the smaller id. A query is compared with every other vector of the cells it
-    visits. Vectors that are null, zero, of an unusual length or not finite take no
+    visits, which hold the share ``visited`` of all; 1 compares every vector and gives the
+    exact result. Vectors that are null, zero, of an unusual length or not finite take no
     part, nor do null ids; repeated rows are one vector. The codebooks are fitted to
     at most ``SAMPLE`` vectors; every vector is indexed.
     """
@@ -134,7 +135,7 @@ def nearest_vectors(rows: DataFrame, queries: Column, most: int = 20, id_col: st
     for cell in equal.groupBy("row", "column").agg(F.sum("count").alias("all"), F.count(F.lit(1)).alias("distinct")).collect():  # a row for each cell at most
         counts[cell.row, cell.column], distinct[cell.row, cell.column] = cell["all"], cell["distinct"]
     weights = stop_weights(distinct)
-    enough = int(np.ceil(VISITED * weights.sum())) + most
+    enough = int(np.ceil(visited * weights.sum())) + most
 
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -48,6 +48,15 @@ def test_neighbours_equal_brute_force_up_to_recall(spark, table):
     assert hits >= 0.9 * 480
 
 
+def test_visiting_all_cells_gives_the_exact_neighbours(spark, table):
+    found = nearest_vectors(spark.createDataFrame(as_rows(table) + ODD, SCHEMA), F.col("id") % 20 == 0, 10, visited=1.0)
+    near = {(r.query_id, r["rank"]): r.vec_id for r in found.collect()}
+    exact = table.astype(float)
+    for query in range(0, 240, 20):
+        best = [int(i) for i in np.lexsort([np.arange(240), -(exact * exact[query]).sum(axis=1)]) if i != query][:10]
+        assert [near[query, rank] for rank in range(1, 11)] == best
+
+
 @pytest.mark.parametrize("noise", [0.0, 0.02])
 def test_a_large_group_of_copies_leaves_the_recall_of_others(spark, noise):
     random = np.random.default_rng(2)
