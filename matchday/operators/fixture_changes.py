@@ -115,6 +115,12 @@ class LiveResult:
     latched: DataFrame  # one row per match whose latch closed: match_id, _home, _away
 
 
+def stored_targets(fixtures: DataFrame) -> DataFrame:
+    """``(api_fixture_id, id)``: the row that feed records of each feed id change, the one with the lowest id."""
+    held = fixtures.filter(F.col("api_fixture_id").isNotNull())
+    return held.groupBy("api_fixture_id").agg(F.min("id").alias("id"))
+
+
 def apply_live_results(fixtures: DataFrame, predictions: DataFrame, records: DataFrame) -> LiveResult:
     """Apply live feed records in ``(response_id, pos)`` order to fixtures and predictions.
 
@@ -149,8 +155,7 @@ def apply_live_results(fixtures: DataFrame, predictions: DataFrame, records: Dat
     )
     changes = per_key.join(at_finish, on="api_fixture_id", how="left")
 
-    holders = fixtures.filter(F.col("api_fixture_id").isNotNull())
-    targets = holders.groupBy("api_fixture_id").agg(F.min("id").alias("id"))
+    targets = stored_targets(fixtures)
     fresh = changes.join(targets, on="api_fixture_id", how="left_anti")
     added = with_new_ids(fresh, [F.asc("_first")], largest_id(fixtures)).select(
         *[

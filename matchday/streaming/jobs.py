@@ -18,8 +18,8 @@
 Inputs may land in any order and more than once.  A submission counts by when
 it was made, so late and repeated ones need no special care.  Live responses
 count in the order of ``response_id``: repeated records are recognised by their
-key, and when a late response lands, its batch applies all records so far again
-to the stored tables.  Every batch writes its own snapshots before its commit,
+key, and when a late response lands, its batch applies all records so far of the
+matches it names again to what was stored of them.  Every batch writes its own snapshots before its commit,
 so a run can stop at any point and resume from its checkpoint.
 """
 
@@ -49,6 +49,17 @@ def _run(stream: DataFrame, handle, checkpoint: str, mode: str = "append") -> No
     query.awaitTermination()
 
 
+def _started_over(current: DataFrame, before: DataFrame, named: DataFrame, key: str) -> DataFrame:
+    """``current``, with the rows of the ``named`` keys as they were ``before``."""
+    return current.join(named, key, "left_anti").unionByName(before.join(named, key, "left_semi"))
+
+
+def _points(predictions: DataFrame, named: DataFrame, sign: int) -> DataFrame:
+    """``(user_id, gain)``: the points of predictions on the ``named`` matches, added or taken away."""
+    points = F.coalesce(F.col("points_earned").cast("bigint"), F.lit(0)) * sign
+    return predictions.join(named, "match_id", "left_semi").select("user_id", points.alias("gain"))
+
+
 def run_live_results(
     spark: SparkSession,
     store: Store,
@@ -75,15 +86,28 @@ def run_live_results(
         predictions, _ = snaps.current(batch_id, "predictions", lambda: store.predictions)
         mark = last
         first, newest = records.agg(F.min("response_id"), F.max("response_id")).first()
+        undone = None
         if applied is not None and first is not None and first <= last:
-            fixtures, predictions, records = store.fixtures, store.predictions, applied.unionByName(records)
-            last = None
+            late = records.where(F.col("response_id") <= last).select("api_fixture_id").distinct()
+            again = fixture_changes.stored_targets(store.fixtures).join(late, "api_fixture_id")
+            if late.join(again, "api_fixture_id", "left_anti").isEmpty():
+                # Only the matches that late records name start over, from what was stored of them.
+                ids, named = again.select("id"), again.select(F.col("id").alias("match_id"))
+                undone = _points(store.predictions, named, 1).unionByName(_points(predictions, named, -1))
+                fixtures = _started_over(fixtures, store.fixtures, ids, "id")
+                predictions = _started_over(predictions, store.predictions, named, "match_id")
+                records = applied.join(late, "api_fixture_id", "left_semi").unionByName(records)
+            else:
+                # A late record of a match that was not stored can alter the ids of all added ones.
+                fixtures, predictions, records = store.fixtures, store.predictions, applied.unionByName(records)
+                last = None
         result = fixture_changes.apply_live_results(fixtures, predictions, records)
         if publish:
             results = result.latched.where("_home IS NOT NULL AND _away IS NOT NULL")
             gains = scoring.point_changes(predictions, results).withColumnRenamed("change", "gain")
             if last is not None:
                 gains = gains.unionByName(snaps.current(batch_id, "gains", lambda: gains)[0])
+                gains = gains if undone is None else gains.unionByName(undone)
             gains = snaps.write(batch_id, "gains", gains.groupBy("user_id").agg(F.sum("gain").alias("gain")))
             publish(snaps, batch_id, gains)
         snaps.write(batch_id, "predictions", result.predictions)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import tempfile
 import time
@@ -16,7 +17,7 @@ from conftest import data_dir
 
 from matchday.operators import account_changes, feed, fixture_changes, prediction_changes, standings
 from matchday.plans.store import Store
-from matchday.schema import ACCOUNT_REQUESTS, RAW_ACCOUNTS
+from matchday.schema import ACCOUNT_REQUESTS, FEED_RESPONSES, PREDICTIONS, RAW_ACCOUNTS, RAW_FIXTURES
 from matchday.streaming import jobs, state
 
 FOLDER = "sf0.01"
@@ -190,3 +191,33 @@ def test_live_standings_equal_a_board_of_the_batch_result(spark, store, backward
     expected = [(i, r.username, r.position, r.points, before[i].position, before[i].points) for i, r in after.items()]
     assert normalise(snaps.latest("standings").collect()) == normalise(expected)
     assert any(r[3] != r[5] for r in expected)
+
+
+def test_a_late_response_applies_only_its_own_matches_again(spark, tmp_path, monkeypatch):
+    # Made-up contest: match 11 is reported 2-1 first, then an earlier response with 1-1 arrives; 99 is not stored.
+    t0, folder = dt.datetime(2026, 7, 1), str(tmp_path / "tables")
+    tables = {
+        "accounts": ([(1, "ana", None, "False", 0, None), (2, "ben", None, "False", 1, None)], RAW_ACCOUNTS),
+        "fixtures": ([(i, str(10 + i), f"H{i}", f"A{i}", None, None, "2026-07-01 18:00:00", "Cup", "NS", None, None, "False") for i in (1, 2)], RAW_FIXTURES),
+        "predictions": ([(1, 1, 1, 2, 1, None, t0), (2, 2, 1, 1, 1, None, t0), (3, 1, 2, 0, 0, None, t0), (4, 2, 2, 3, 3, 0, t0)], PREDICTIONS),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{folder}/{name}.parquet")
+
+    def response(i, **scores):
+        matches = [{"match_id": m[1:], "status": "finished", "score": {"home": h, "away": a}} for m, (h, a) in scores.items()]
+        return (i, "live", None, None, "2026-07-01", t0, json.dumps({"data": matches}))
+
+    applied, apply = [], fixture_changes.apply_live_results
+    monkeypatch.setattr(fixture_changes, "apply_live_results", lambda f, p, r: applied.append(r.count()) or apply(f, p, r))
+    small, landing = Store(spark, folder), str(tmp_path / "landing")
+    sent = [response(3, m11=(2, 1), m99=(4, 0)), response(2, m12=(0, 0)), response(1, m11=(1, 1))]
+    for one in sent:
+        spark.createDataFrame([one], FEED_RESPONSES).coalesce(1).write.mode("append").parquet(landing)
+        snaps = jobs.run_live_standings(spark, small, landing, str(tmp_path / "stream"))
+    assert applied == [2, 1, 2]
+    expected = apply(small.fixtures, small.predictions, feed.parse_feed(spark.createDataFrame(sent, FEED_RESPONSES)))
+    for name in ("fixtures", "predictions"):
+        assert normalise(snaps.latest(name).collect()) == normalise(getattr(expected, name).collect())
+    # Ana is right about match 12 only (2); ben has 1 imported, 2 for match 11 and 1 for match 12.
+    assert {r.user_id: r.points for r in snaps.latest("standings").collect()} == {1: 2, 2: 4}
