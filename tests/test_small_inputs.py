@@ -135,6 +135,20 @@ def test_slate_shows_open_missing_and_scored_predictions(spark):
     }
 
 
+def test_slate_pairs_are_never_shuffled(spark):
+    accounts = spark.createDataFrame([(2, "ana", None, "False", 0, None)], RAW_ACCOUNTS)
+    fixtures = spark.createDataFrame([fixture(1, "11")], TYPED_FIXTURES)
+    predictions = spark.createDataFrame([(1, 2, 1, 2, 1, 2, T0)], PREDICTIONS)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        slate = schedule.prediction_slate(accounts, predictions, fixtures, "2026-07-01 21:00:00")
+        after_pairing, pairing, _ = slate._jdf.queryExecution().executedPlan().toString().partition("CartesianProduct")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert pairing and "Exchange" not in after_pairing and "Sort" not in after_pairing
+
+
 def test_sketches_are_exact_on_few_values(spark):
     submissions = spark.createDataFrame([(i, i % 40, i % 2, 1, 0, T0) for i in range(400)], SUBMISSIONS)
     assert {tuple(r) for r in stats.approx_distinct_predictors(submissions).collect()} == {(0, 20), (1, 20)}
