@@ -1,7 +1,7 @@
 """Admitting prediction submissions and merging them into predictions.
 
-Submissions are delivered at least once; copies share a ``seq`` and are
-dropped first.  A submission is checked against the accounts and typed
+Submissions are delivered at least once; copies share a ``seq`` and count
+once.  A submission is checked against the accounts and typed
 fixtures, and per user and match the admitted submission with the latest
 ``submitted_at`` (ties by larger ``seq``) wins.  The winner is found with one
 ``max(struct(...))`` aggregation by user and match, so a very active user or a
@@ -12,11 +12,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchday.operators.fixture_changes import largest_id, with_new_ids
 from matchday.schema import MAX_PREDICTED_GOALS, PREDICTION_COLUMNS
+from matchday.session import shared_dir
+from matchday.sources.tables import write_snapshot
 
 
 def classify_submissions(submissions: DataFrame, accounts: DataFrame, fixtures: DataFrame) -> DataFrame:
@@ -30,8 +32,19 @@ def classify_submissions(submissions: DataFrame, accounts: DataFrame, fixtures:
 
 
 def check_submissions(submissions: DataFrame, accounts: DataFrame, fixtures: DataFrame) -> DataFrame:
-    """Every submission, copies included, with ``reason``; works on tables and streams."""
-    users = accounts.select(F.col("id").alias("user_id"), F.lit(True).alias("_user"))
+    """Every submission, copies included, with ``reason``.
+
+    The submissions stay where they are: only the ids of their users are compared with
+    the accounts, and the few unknown ones are sent to them.
+    """
+    unknown = unknown_users(submissions, accounts).withColumn("_unknown", F.lit(True))
+    marked = submissions.join(unknown, "user_id", "left")
+    rule = F.when(F.col("user_id").isNull() | F.col("_unknown").isNotNull(), F.lit("unknown_user"))
+    return check_values(marked, fixtures).withColumn("reason", F.coalesce(rule, "reason")).drop("_unknown")
+
+
+def check_values(submissions: DataFrame, fixtures: DataFrame) -> DataFrame:
+    """Every submission with the first rule it breaks, whoever made it; works on tables and streams."""
     matches = fixtures.select(
         F.col("id").alias("match_id"), F.lit(True).alias("_match"), F.col("kickoff_utc").alias("_kickoff")
     )
@@ -40,18 +53,18 @@ def check_submissions(submissions: DataFrame, accounts: DataFrame, fixtures: Dat
         ph.isNull() | pa.isNull() | ~ph.between(0, MAX_PREDICTED_GOALS) | ~pa.between(0, MAX_PREDICTED_GOALS)
     )
     reason = (
-        F.when(F.col("_user").isNull(), F.lit("unknown_user"))
-        .when(F.col("_match").isNull(), F.lit("unknown_match"))
+        F.when(F.col("_match").isNull(), F.lit("unknown_match"))
         .when(F.col("_kickoff").isNull(), F.lit("no_kickoff"))
         .when(bad_score, F.lit("bad_score"))
         .when(F.col("submitted_at") >= F.col("_kickoff"), F.lit("locked"))
     )
-    return (
-        submissions.join(users, on="user_id", how="left")
-        .join(matches, on="match_id", how="left")
-        .withColumn("reason", reason)
-        .drop("_user", "_match", "_kickoff")
-    )
+    return submissions.join(matches, on="match_id", how="left").withColumn("reason", reason).drop("_match", "_kickoff")
+
+
+def unknown_users(rows: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The ids of users in ``rows`` without an account; written, so that Spark knows how few they are."""
+    named = rows.select("user_id").distinct()
+    return write_snapshot(named.join(accounts.select(F.col("id").alias("user_id")), "user_id", "left_anti"), "unknown_users")
 
 
 def submission_rejects(submissions: DataFrame, accounts: DataFrame, fixtures: DataFrame) -> DataFrame:
@@ -78,7 +91,8 @@ def winning_submissions(admitted: DataFrame) -> DataFrame:
     Rows are dealt out by both keys first; after a join on the match alone Spark
     would group them where they are, a whole match in one task.
     """
-    return best_by_pair(admitted.repartition("user_id", "match_id"))
+    columns = ("user_id", "match_id", "seq", *SUBMITTED)
+    return best_by_pair(admitted.select(*columns).repartition("user_id", "match_id"))
 
 
 def best_by_pair(admitted: DataFrame) -> DataFrame:
@@ -89,6 +103,16 @@ def best_by_pair(admitted: DataFrame) -> DataFrame:
     )
 
 
+def _beside_stored(predictions: DataFrame, winners: DataFrame) -> DataFrame:
+    """Stored predictions with the winner of their pair, and the winners of pairs without one.
+
+    Both are matched once and kept, as the new ones are then numbered in an order of their own.
+    """
+    shared_dir(predictions.sparkSession)
+    stored = predictions.withColumn("_stored", F.lit(True))
+    return stored.join(winners, on=["user_id", "match_id"], how="full").checkpoint()
+
+
 def merge_winners(predictions: DataFrame, winners: DataFrame) -> DataFrame:
     """Apply per-pair winners to predictions; pairs without a stored row get new ids.
 
@@ -96,36 +120,35 @@ def merge_winners(predictions: DataFrame, winners: DataFrame) -> DataFrame:
     keeps its id and points.  New rows get ids after the largest stored id,
     in the order of each pair's first admitted seq, with null points.
     """
-    joined = predictions.join(winners, on=["user_id", "match_id"], how="left")
+    joined = _beside_stored(predictions, winners)
     hit = F.col("_w").isNotNull()
-    updated = joined.select(
+    updated = joined.where("_stored").select(
         *[F.when(hit, F.col(f"_w.{c}")).otherwise(F.col(c)).alias(c) if c in SUBMITTED else F.col(c) for c in PREDICTION_COLUMNS]
     )
-    return updated.unionByName(new_predictions(predictions, winners))
+    return updated.unionByName(_new_predictions(joined))
 
 
 def changed_predictions(predictions: DataFrame, winners: DataFrame) -> DataFrame:
     """Only those rows of :func:`merge_winners` that are new or differ from the stored ones."""
-    joined = predictions.join(winners, on=["user_id", "match_id"]).where(
-        ~F.struct(*SUBMITTED).eqNullSafe(F.struct(*[F.col(f"_w.{c}") for c in SUBMITTED]))
+    joined = _beside_stored(predictions, winners)
+    differs = ~F.struct(*SUBMITTED).eqNullSafe(F.struct(*[F.col(f"_w.{c}") for c in SUBMITTED]))
+    updated = joined.where(F.col("_stored") & F.col("_w").isNotNull() & differs).select(
+        *[F.col(f"_w.{c}").alias(c) if c in SUBMITTED else F.col(c) for c in PREDICTION_COLUMNS]
     )
-    updated = joined.select(*[F.col(f"_w.{c}").alias(c) if c in SUBMITTED else F.col(c) for c in PREDICTION_COLUMNS])
-    return updated.unionByName(new_predictions(predictions, winners))
+    return updated.unionByName(_new_predictions(joined))
 
 
-def new_predictions(predictions: DataFrame, winners: DataFrame) -> DataFrame:
-    """Winners of pairs without a stored row, with new ids in the order of their first admitted seq."""
-    fresh = winners.join(
-        predictions.select("user_id", "match_id"), on=["user_id", "match_id"], how="left_anti"
-    )
-    return with_new_ids(fresh, [F.asc("_first_seq")], largest_id(predictions)).select(
+def _new_predictions(joined: DataFrame) -> DataFrame:
+    """Winners without a stored row, with new ids in the order of their first admitted seq."""
+    fresh = joined.where("_stored IS NULL").select("user_id", "match_id", "_first_seq", *[f"_w.{c}" for c in SUBMITTED])
+    return with_new_ids(fresh, [F.asc("_first_seq")], largest_id(joined)).select(
         "id",
         "user_id",
         "match_id",
-        F.col("_w.predicted_home").alias("predicted_home"),
-        F.col("_w.predicted_away").alias("predicted_away"),
+        "predicted_home",
+        "predicted_away",
         F.lit(None).cast("int").alias("points_earned"),
-        F.col("_w.submitted_at").alias("submitted_at"),
+        "submitted_at",
     )
 
 
@@ -139,10 +162,10 @@ def save_predictions(
     predictions: DataFrame, submissions: DataFrame, accounts: DataFrame, fixtures: DataFrame
 ) -> SaveResult:
     """Admit valid submissions and merge them: one row per user and match, latest wins."""
-    checked = classify_submissions(submissions, accounts, fixtures)
+    checked = check_submissions(submissions, accounts, fixtures)
     admitted = checked.filter(F.col("reason").isNull())
     merged = merge_winners(predictions, winning_submissions(admitted))
-    refused = checked.filter(F.col("reason").isNotNull()).select(
+    refused = checked.filter(F.col("reason").isNotNull()).dropDuplicates(["seq"]).select(
         "seq", "user_id", "match_id", "submitted_at", "reason"
     )
     return SaveResult(merged, refused)

@@ -148,25 +148,25 @@ def run_predictions(
     snaps = BatchSnapshots(spark, root, {"predictions": lambda: store.predictions})
     accounts, fixtures = store.accounts.select("id"), store.fixtures.select("id", "kickoff_utc")
 
-    def checked() -> DataFrame:
-        landing_rows = file_stream(spark, landing, SUBMISSIONS, file_glob, files_per_batch)
-        return prediction_changes.check_submissions(landing_rows, accounts, fixtures)
+    def landing_rows() -> DataFrame:
+        return file_stream(spark, landing, SUBMISSIONS, file_glob, files_per_batch)
+
+    def refuse(batch: DataFrame, batch_id: int) -> None:
+        refused = prediction_changes.check_submissions(batch, accounts, fixtures).where("reason IS NOT NULL")
+        # A batch that is repeated adds copies, which readers drop.
+        refused.select("seq", "user_id", "match_id", "submitted_at", "reason").write.mode("append").parquet(f"{root}/refused")
 
     def handle(winners: DataFrame, batch_id: int) -> None:
         winners = snaps.write(batch_id, "winners", winners)
+        known = winners.join(prediction_changes.unknown_users(winners, accounts), "user_id", "left_anti")
         stored = snaps.merged("predictions", before=batch_id)
-        snaps.write_changes(batch_id, "predictions", prediction_changes.changed_predictions(stored, winners))
+        snaps.write_changes(batch_id, "predictions", prediction_changes.changed_predictions(stored, known))
         snaps.commit(batch_id, batch_id)
 
-    refused = checked().where("reason IS NOT NULL").select("seq", "user_id", "match_id", "submitted_at", "reason")
-    refusals = (
-        refused.writeStream.format("parquet")
-        .option("checkpointLocation", f"{root}/refused_checkpoint")
-        .trigger(availableNow=True)
-        .start(f"{root}/refused")
-    )
-    _run(prediction_changes.best_by_pair(checked().where("reason IS NULL")), handle, f"{root}/checkpoint", "update")
-    refusals.awaitTermination()
+    _run(landing_rows(), refuse, f"{root}/refused_checkpoint")
+    # A user without an account has no pair with others, so such users are left out after grouping.
+    valid = prediction_changes.check_values(landing_rows(), fixtures).where("reason IS NULL AND user_id IS NOT NULL")
+    _run(prediction_changes.best_by_pair(valid), handle, f"{root}/checkpoint", "update")
     return snaps
 
 

@@ -18,6 +18,8 @@ from matchday.schema import (
     FIXTURE_COLUMNS,
     PREDICTION_COLUMNS,
     PREDICTIONS,
+    RAW_ACCOUNTS,
+    SUBMISSIONS,
     TYPED_ACCOUNTS,
 )
 
@@ -218,3 +220,37 @@ def test_awards_of_corrections_are_what_edit_matches_writes(store):
     assert awards.count() > 0
     assert normalise(stored.collect()) == normalise(expected.collect())
     assert normalise(scoring.apply_points(stored, awards).collect()) == normalise(expected.collect())
+
+
+def test_submissions_are_matched_with_predictions_once(spark, tmp_path):
+    at = dt.datetime(2026, 7, 1, 12)
+    tables = {
+        "accounts": ([(1, "ana", None, "False", 0, None), (2, "ben", None, "False", 0, None)], RAW_ACCOUNTS),
+        "predictions": ([(5, 1, 1, 0, 0, None, at)], PREDICTIONS),
+        "submissions": ([(1, 2, 1, 1, 1, at), (2, 1, 1, 2, 1, at), (2, 1, 1, 2, 1, at), (3, 9, 1, 0, 0, at), (3, 9, 1, 0, 0, at)], SUBMISSIONS),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    read = {name: spark.read.parquet(f"{tmp_path}/{name}.parquet") for name in tables}
+    fixtures = spark.createDataFrame([(1, at + dt.timedelta(hours=1))], "id long, kickoff_utc timestamp")
+    result = prediction_changes.save_predictions(read["predictions"], read["submissions"], read["accounts"], fixtures)
+    # What was matched is kept: neither table is read and shuffled again for the rows returned.
+    assert "FileScan" not in result.predictions._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.id, r.user_id, r.predicted_home) for r in result.predictions.collect()) == [(5, 1, 2), (6, 2, 1)]
+    assert [(r.seq, r.reason) for r in result.refused.collect()] == [(3, "unknown_user")]
+
+
+def test_submissions_are_not_shuffled_to_check_their_users(spark):
+    at = dt.datetime(2026, 7, 1, 12)
+    accounts = spark.createDataFrame([(i, f"user{i}") for i in range(1000)], "id long, username string")
+    submissions = spark.createDataFrame([(i, i + 1, 1, 1, 1, at) for i in range(1000)], SUBMISSIONS)
+    fixtures = spark.createDataFrame([(1, at + dt.timedelta(hours=1))], "id long, kickoff_utc timestamp").limit(1)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "4000")
+        checked = prediction_changes.check_submissions(submissions, accounts, fixtures)
+        plan = checked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "hashpartitioning(user_id" not in plan
+    assert [(r.user_id, r.reason) for r in checked.where("reason IS NOT NULL").collect()] == [(1000, "unknown_user")]
