@@ -52,12 +52,20 @@ def ordered_measures(
     shared_dir(df.sparkSession)
 
     ranged = df.repartitionByRange(_partitions(df), *[F.col(c) for c in by], *order)
-    ranged = ranged.withColumn(_CHUNK, F.spark_partition_id())
-    within = Window.partitionBy(_CHUNK, *by).orderBy(*order)
-    upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = ranged
-    if number:
-        local = local.withColumn(f"_n_{number}", F.row_number().over(within).cast("bigint"))
+    if number and not by and not running:
+        # Spark numbers the sorted rows of a chunk where they are; its numbers hold the chunk in the upper bits.
+        numbered = ranged.sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id())
+        in_chunk = F.col("_at").bitwiseAND(F.lit((1 << 33) - 1)) + 1
+        local = numbered.select(
+            *df.columns, F.shiftright("_at", 33).cast("int").alias(_CHUNK), in_chunk.alias(f"_n_{number}")
+        )
+    else:
+        ranged = ranged.withColumn(_CHUNK, F.spark_partition_id())
+        within = Window.partitionBy(_CHUNK, *by).orderBy(*order)
+        upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        local = ranged
+        if number:
+            local = local.withColumn(f"_n_{number}", F.row_number().over(within).cast("bigint"))
     for name, value in running.items():
         local = local.withColumn(f"_s_{name}", F.sum(value).over(upto))
         local = local.withColumn(f"_v_{name}", value)
