@@ -9,6 +9,7 @@ from matchday.operators import account_changes, feed, fixture_changes, predictio
 from matchday.operators.typed import store_accounts, store_fixtures
 from matchday.plans.store import Store
 from matchday.session import new_run_dir, shared_dir
+from matchday.sources.tables import write_snapshot
 from matchday.sources.versions import TableVersions
 
 #: Change logs, and the column that numbers their rows in order of arrival.
@@ -54,9 +55,10 @@ def contest_refresh(spark: SparkSession, folder: str, saved: str | None = None)
     predictions = store.predictions.join(requests.deleted_ids, "user_id", "left_anti")
 
     pages = feed.parse_feed(news["feed_responses"].where(F.col("endpoint") == "fixtures"))
-    synced = fixture_changes.sync_fixtures(store.fixtures, pages).checkpoint()
+    # Fixtures are written and read back: Spark then knows their size and sends them to the predictions.
+    synced = write_snapshot(fixture_changes.sync_fixtures(store.fixtures, pages), "fixtures")
     adds = fixture_changes.add_matches(synced, news["match_edits"])
-    fixtures = adds.fixtures.checkpoint()
+    fixtures = write_snapshot(adds.fixtures, "fixtures")
 
     submissions = news["submissions"]
     if before.number:
@@ -65,7 +67,7 @@ def contest_refresh(spark: SparkSession, folder: str, saved: str | None = None)
 
     records = feed.parse_feed(feed.live_responses(news["feed_responses"])).checkpoint()
     live = fixture_changes.apply_live_results(fixtures, saves.predictions.checkpoint(), records)
-    played = live.fixtures.checkpoint()
+    played = write_snapshot(live.fixtures, "fixtures")
     edits = fixture_changes.edit_matches(played, live.predictions, news["match_edits"])
 
     after = versions.replace(

@@ -117,3 +117,19 @@ def test_readers_find_old_or_new_tables_only(spark, tmp_path, monkeypatch):
 
 def test_every_log_has_a_stored_layout():
     assert all(column in STORED[name].names for name, column in refresh.LOGS.items())
+
+
+def test_spark_knows_how_few_fixtures_it_joins(spark, tmp_path, monkeypatch):
+    fixtures = [(i, str(i), "Home", "Away", None, None, "2026-07-01T18:00:00Z", "Cup", "NS", None, None, None) for i in range(1, 4)]
+    spark.createDataFrame(fixtures, STORED["fixtures"]).write.parquet(f"{tmp_path}/fixtures.parquet")
+    spark.createDataFrame([(1, "ana", None, "False", 0, None)], STORED["accounts"]).write.parquet(f"{tmp_path}/accounts.parquet")
+    files, save = [], refresh.prediction_changes.save_predictions
+
+    def saved(predictions, submissions, accounts, fixtures):
+        files.append(fixtures.inputFiles())
+        return save(predictions, submissions, accounts, fixtures)
+
+    monkeypatch.setattr(refresh.prediction_changes, "save_predictions", saved)
+    assert [r.username for r in refresh.contest_refresh(spark, str(tmp_path)).collect()] == ["ana"]
+    # Spark takes the size of a table from its files; of rows kept in a checkpoint it only has a guess.
+    assert len(files) == 1 and files[0]
