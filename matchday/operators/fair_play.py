@@ -1,14 +1,21 @@
 """Players whose predictions agree suspiciously often.
 
+Pairs are found, thinned out and only then compared guess by guess.
+
 Players who agree on ``min_same`` matches agree on at least one that is not among the
 ``min_same - 1`` most predicted ones. So pairs are looked for on all other matches only, and a
 final that everybody predicts never brings all its players together. Each player's
 few guesses on the most predicted matches travel along and are compared there.
+
+Two busy players agree on many matches by chance, and differ on far more. To look up every match of
+a player for each of these pairs would take ever more lookups per prediction as a contest grows.
+So a player asks each match about the others of the pairs or, where that is less, about everybody
+who predicted it and is busier.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchday.operators.standings import players
@@ -26,9 +33,39 @@ def counting_predictions(accounts: DataFrame, predictions: DataFrame) -> DataFra
     return first.select("user_id", "match_id", "guess.*").dropna(subset=["predicted_home", "predicted_away"])
 
 
-def _total(conditions: list[Column]) -> Column:
-    """How many of the conditions hold; unknown ones do not."""
-    return sum((F.coalesce(c, F.lit(False)).cast("bigint") for c in conditions), F.lit(0).cast("bigint"))
+def _moved(lists: DataFrame) -> DataFrame:
+    """Lists brought together by player; there are more tasks than usual, as lists grow when they are taken apart."""
+    return lists.repartition(2 * int(lists.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fewer")
+
+
+def _agreeing(others: DataFrame, popular: list[str], min_same: int) -> DataFrame:
+    """Pairs with the same score on ``min_same`` matches: who has ``fewer`` predictions, who has ``more``, and ``same``."""
+    same_guess = ["match_id", "predicted_home", "predicted_away"]
+    dealt = others.repartition(*same_guess)
+    together = dealt.groupBy(*same_guess).agg(F.collect_list(F.struct("busier", "user_id", *popular)).alias("together"))
+    ahead = F.filter("together", lambda other: other.busier < F.col("busier"))
+    lists = dealt.join(together, same_guess).select(F.col("user_id").alias("fewer"), ahead.alias("ahead"), *popular)
+    also = F.transform("ahead", lambda other: sum((F.coalesce(other[c] == F.col(c), F.lit(False)).cast("int") for c in popular), F.lit(0)))
+    found = _moved(lists.where(F.size("ahead") > 0).select("fewer", F.col("ahead.user_id").alias("more"), also.alias("also")))
+    pairs = found.select("fewer", F.explode(F.arrays_zip("more", "also")).alias("pair")).select("fewer", "pair.*")
+    return pairs.groupBy("fewer", "more").agg((F.count(F.lit(1)) + F.max("also")).alias("same")).where(F.col("same") >= min_same)
+
+
+def _questions(others: DataFrame, asked: DataFrame) -> DataFrame:
+    """Whom each player asks each match about; null for all busier ones, where that is less."""
+    each = others.groupBy(F.col("user_id").alias("fewer")).agg(F.collect_list("match_id").alias("matches"), F.sum("busier").alias("busier"))
+    less = F.size("asked").cast("bigint") * F.size("matches") <= F.col("busier")
+    return each.join(asked, "fewer").select("fewer", F.when(less, F.col("asked")).alias("asked"), F.explode("matches").alias("match_id"))
+
+
+def _meetings(others: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The matches that both players of each pair have a prediction of, one row each."""
+    asked = pairs.groupBy("fewer").agg(F.collect_list("more").alias("asked"))
+    by_match = others.groupBy("match_id").agg(F.sort_array(F.collect_list(F.struct("busier", "user_id"))).user_id.alias("everybody"))
+    ahead = F.slice("everybody", F.lit(1), F.array_position("everybody", F.col("fewer")).cast("int") - 1)
+    found = F.when(F.col("asked").isNull(), ahead).otherwise(F.array_intersect("everybody", "asked"))
+    answers = _questions(others, asked).join(by_match, "match_id").select("fewer", "match_id", found.alias("found")).where(F.size("found") > 0)
+    return _moved(answers).join(asked, "fewer").select("fewer", "match_id", F.explode(F.array_intersect("found", "asked")).alias("more"))
 
 
 def copied_predictions(accounts: DataFrame, predictions: DataFrame, min_same: int = 3, min_share: float = 0.5) -> DataFrame:
@@ -36,48 +73,47 @@ def copied_predictions(accounts: DataFrame, predictions: DataFrame, min_same: in
 
     ``a_first`` and ``b_first`` count the equal predictions that one of them saved strictly
     earlier. The work grows with the pairs that agree on a match outside the most
-    predicted ones.
+    predicted ones, and for players with many such pairs with all whom they meet there.
     """
     if min_same < 1:
         raise ValueError("min_same must be at least 1")
     shared_dir(predictions.sparkSession)
-    guesses = counting_predictions(accounts, predictions).checkpoint()
-    by_demand = guesses.groupBy("match_id").count().orderBy(F.desc("count"), "match_id")
-    popular = [row.match_id for row in by_demand.limit(min_same - 1).collect()]
+    by_demand = predictions.dropna(subset=["match_id"]).groupBy("match_id").count().orderBy(F.desc("count"), "match_id")
+    matches = [row.match_id for row in by_demand.limit(min_same - 1).collect()]
+
+    score, player = F.struct("predicted_home", "predicted_away"), Window.partitionBy("user_id")
+    popular = {f"popular_{i}": F.max(F.when(F.col("match_id") == match, score)).over(player) for i, match in enumerate(matches)}
+    guesses = counting_predictions(accounts, predictions).withColumns({"n": F.count(F.lit(1)).over(player), **popular}).checkpoint()
+    busiest_first = Window.partitionBy("match_id").orderBy(F.desc("n"), "user_id")
+    others = (
+        guesses.where(~F.col("match_id").isin(matches))
+        .withColumn("busier", F.row_number().over(busiest_first) - 1)
+        .drop("n", "submitted_at")
+        .checkpoint()
+    )
+    agreeing = _agreeing(others, list(popular), min_same).checkpoint()
+    met = _meetings(others, agreeing).groupBy("fewer", "more").agg(F.count(F.lit(1)).alias("met"))
+    enough = F.col("same") >= F.lit(float(min_share)) * F.col("met")
+    pairs = agreeing.join(met, ["fewer", "more"]).where(enough).select("fewer", "more").checkpoint()
 
+    # What is left is compared on all matches.
+    shared = _meetings(others, pairs).select("fewer", "more", "match_id")
+    for match in matches:
+        shared = shared.union(pairs.withColumn("match_id", F.lit(match)))
     guess = F.struct("predicted_home", "predicted_away", "submitted_at")
-    on_popular = [F.max(F.when(F.col("match_id") == match, guess)).alias(f"popular_{i}") for i, match in enumerate(popular)]
-    per_player = guesses.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), *on_popular)
-    others = guesses.where(~F.col("match_id").isin(popular))
-    sides = others.join(per_player, "user_id")
-
-    a, b = (lambda name: F.col(f"a.{name}")), (lambda name: F.col(f"b.{name}"))
-    both = [(a(f"popular_{i}"), b(f"popular_{i}")) for i in range(len(popular))]
-    equal = [(x.predicted_home == y.predicted_home) & (x.predicted_away == y.predicted_away) for x, y in both]
-    same_guess = [a(c) == b(c) for c in ("match_id", "predicted_home", "predicted_away")]
-    agreeing = (
-        sides.alias("a")
-        .join(sides.alias("b"), [*same_guess, a("user_id") < b("user_id")])
-        .groupBy(a("user_id").alias("user_a"), b("user_id").alias("user_b"))
+    sides = [guesses.select(F.col("user_id").alias(who), "match_id", guess.alias(f"{who}_guess")) for who in ("fewer", "more")]
+    swapped = F.col("fewer") > F.col("more")
+    a, b = (F.when(swapped, F.col(x)).otherwise(F.col(y)) for x, y in (("more_guess", "fewer_guess"), ("fewer_guess", "more_guess")))
+    equal = (a.predicted_home == b.predicted_home) & (a.predicted_away == b.predicted_away)
+    return (
+        shared.join(sides[0], ["fewer", "match_id"])
+        .join(sides[1], ["more", "match_id"])
+        .groupBy(F.least("fewer", "more").alias("user_a"), F.greatest("fewer", "more").alias("user_b"))
         .agg(
-            (F.count(F.lit(1)) + F.max(_total(equal))).alias("same"),
-            (F.count_if(a("submitted_at") < b("submitted_at")) + F.max(_total([e & (x.submitted_at < y.submitted_at) for e, (x, y) in zip(equal, both, strict=True)]))).alias("a_first"),
-            (F.count_if(b("submitted_at") < a("submitted_at")) + F.max(_total([e & (y.submitted_at < x.submitted_at) for e, (x, y) in zip(equal, both, strict=True)]))).alias("b_first"),
-            F.max(_total([x.isNotNull() & y.isNotNull() for x, y in both])).alias("shared_popular"),
-            F.max(a("n") <= b("n")).alias("a_has_fewer"),
+            F.count(F.lit(1)).alias("shared"),
+            F.count_if(equal).alias("same"),
+            F.count_if(equal & (a.submitted_at < b.submitted_at)).alias("a_first"),
+            F.count_if(equal & (b.submitted_at < a.submitted_at)).alias("b_first"),
         )
-        .where(F.col("same") >= min_same)
-    )
-
-    # The matches of the player with fewer predictions are looked up among the other's.
-    fewer = F.when(F.col("a_has_fewer"), F.col("user_a")).otherwise(F.col("user_b"))
-    more = F.when(F.col("a_has_fewer"), F.col("user_b")).otherwise(F.col("user_a"))
-    pairs = agreeing.withColumns({"fewer": fewer, "more": more})
-    shared = (
-        pairs.join(others.select(F.col("user_id").alias("fewer"), "match_id"), "fewer")
-        .join(others.select(F.col("user_id").alias("more"), "match_id"), ["more", "match_id"])
-        .groupBy("user_a", "user_b", "same", "a_first", "b_first", "shared_popular")
-        .agg(F.count(F.lit(1)).alias("shared_others"))
-        .withColumn("shared", F.col("shared_others") + F.col("shared_popular"))
+        .where(F.col("same") >= F.lit(float(min_share)) * F.col("shared"))
     )
-    return shared.where(F.col("same") >= F.lit(float(min_share)) * F.col("shared")).select("user_a", "user_b", "shared", "same", "a_first", "b_first")

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from matchday.operators.fair_play import copied_predictions
+from matchday.operators.fair_play import _meetings, _questions, copied_predictions
 from matchday.schema import PREDICTIONS, RAW_ACCOUNTS
 
 T0 = dt.datetime(2026, 7, 1, 18)
@@ -50,3 +52,16 @@ def test_a_match_everybody_predicts_brings_no_pairs(spark):
     predictions = spark.createDataFrame([(i, i % 300, i // 300, 1, 0, None, T0) for i in range(600)], PREDICTIONS)
     assert copied_predictions(accounts, predictions).isEmpty()
     assert copied_predictions(accounts, predictions.limit(0)).isEmpty()
+
+
+def test_busy_players_cost_no_more_than_they_meet(spark):
+    """Made-up players who predict a third of all matches, each paired with all busier ones."""
+    dice = random.Random(5)
+    matches = [[u for u in range(40) if dice.random() < 0.3] for _ in range(60)]
+    others = spark.createDataFrame([(u, m, place) for m, of in enumerate(matches) for place, u in enumerate(of)], "user_id long, match_id long, busier int")
+    pairs = spark.createDataFrame(list(combinations(range(40), 2)), "more long, fewer long")
+    meetings = Counter(pair for of in matches for pair in combinations(of, 2))
+    asked = pairs.groupBy("fewer").agg(F.collect_list("more").alias("asked"))
+    assert sum(len(q.asked or []) for q in _questions(others, asked).collect()) <= meetings.total() < sum(u for of in matches for u in of)
+    found = Counter((r.more, r.fewer) for r in _meetings(others, pairs).collect())
+    assert found == meetings
